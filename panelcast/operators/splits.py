@@ -6,8 +6,6 @@ split never depends on storage order or on how the data is partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +70,8 @@ def blocked_folds(df: DataFrame, index_col: str, length_col: str, k: int = 10,
 def test_fold(index_col: str, length_col: str, k: int = 10) -> Column:
     """The single fold whose test block holds the row, or NULL if it is never tested."""
     m = F.floor(F.col(length_col) / k)
-    j = F.floor(F.col(index_col) / m)
-    return F.when((m > 0) & (j < k), j.cast("int"))
+    j = F.when(m > 0, F.floor(F.col(index_col) / m))
+    return F.when(j < k, j.cast("int"))
 
 
 def assign_batches(df: DataFrame, id_col: str, size: int, epochs: int, seed: int = 0,
@@ -107,9 +105,3 @@ def rows_between(df: DataFrame, index_col: str, start: int, stop: int) -> DataFr
     i = F.col(index_col)
     return df.filter((i >= start) & (i < stop))
 
-
-def select_positions(df: DataFrame, positions: Sequence[int] | slice) -> DataFrame:
-    """Columns chosen by position: a list (negative counts from the end) or a slice."""
-    cols = df.columns
-    chosen = cols[positions] if isinstance(positions, slice) else [cols[p] for p in positions]
-    return df.select(*chosen)

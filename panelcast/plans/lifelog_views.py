@@ -93,15 +93,8 @@ SELECT record_id, i, CAST(floor(i / 83) AS BIGINT) AS block, CAST(i % 83 AS INTE
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per body-mass class of the current log, ranked largest first (ties: smaller label)."""
-    counts = load_current_lifelog(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    # The count table has one row per class, so an unpartitioned window over it is tiny.
-    rank = F.row_number().over(_global_window(F.desc("rows"), F.asc("label")))
-    return counts.select("label", "rows", rank.cast("int").alias("rank"))
-
-
-def _global_window(*order):
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
+    from panelcast.operators.profiling import ranked_counts
+    return ranked_counts(load_current_lifelog(spark, data_dir), "label")
 
 
 CLASS_COUNTS_SQL = f"""WITH {CURRENT_LIFELOG_SQL}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a local folder
+        # is shared by all of them; on a cluster the folder must be configured.
+        path = tempfile.mkdtemp(prefix="panelcast-shared-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before "
