@@ -34,6 +34,7 @@ from panelcast.models.store import weights_table
 from panelcast.session import shared_dir
 
 CHUNK = 1 << 15  # values per reduced chunk of the flattened model state
+MIN_SHARD_ROWS = 1024  # fewer samples per shard make local epochs too noisy to average
 
 _PART_SCHEMA = T.StructType([
     T.StructField("_g", T.LongType()),
@@ -98,6 +99,42 @@ def _array_column(df: DataFrame, c: str) -> Column:
     return F.array(col.cast("double"))
 
 
+def local_epochs(network: Network, spec: FitSpec, params: dict[str, np.ndarray], state: dict[str, np.ndarray],
+                 x: np.ndarray, y: np.ndarray, epochs: int, rng: np.random.Generator) -> list[float]:
+    """Run ``epochs`` epochs of descent on in-memory samples, updating ``params`` and
+    ``state`` in place; returns the summed batch loss of every epoch."""
+    n = len(x)
+    opt = spec.optimizer
+    losses = []
+    for _ in range(epochs):
+        if spec.batch_size:
+            perm = rng.permutation(n)
+            parts = [perm[i:i + spec.batch_size] for i in range(0, n, spec.batch_size)]
+        else:
+            parts = [np.arange(n)]
+        total = 0.0
+        for idx in parts:
+            out, caches, updates = network.forward(params, x[idx], train=True, rng=rng)
+            loss, dout = loss_and_grad(spec.loss, out, y[idx])
+            opt.step(params, network.backward(params, caches, dout), state)
+            params.update(updates)
+            total += loss * len(idx)
+        losses.append(total)
+    return losses
+
+
+def fit_local(spec: FitSpec, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], list[float]]:
+    """Fit one model on samples that one task holds (a bounded group); returns the
+    parameters and the mean loss of every epoch."""
+    params = spec.network.init(spec.seed)
+    if len(x) == 0:
+        return params, []
+    state = spec.optimizer.init_state({k: v for k, v in params.items() if k not in spec.network.buffers})
+    rng = np.random.default_rng(spec.seed)
+    sums = local_epochs(spec.network, spec, params, state, x, y, spec.epochs, rng)
+    return params, [t / max(len(x), 1) for t in sums]
+
+
 def _shard_task(network: Network, spec: FitSpec, state_bc, orders, epochs: int, round_no: int):
     p_order, s_order = orders
     shapes = network.shapes
@@ -110,7 +147,6 @@ def _shard_task(network: Network, spec: FitSpec, state_bc, orders, epochs: int,
         pdf = pd.concat(frames, ignore_index=True)
         shard = TaskContext.get().partitionId()
         state_all = state_bc.value
-        opt = spec.optimizer
         out = []
         for g, sub in pdf.groupby("_g", sort=True):
             g = int(g)
@@ -122,22 +158,7 @@ def _shard_task(network: Network, spec: FitSpec, state_bc, orders, epochs: int,
             s_shapes = {k: (1,) if k == "t" else shapes[k.split(":", 1)[1]] for k in s_order}
             state = unflatten_state(s_vec, s_order, s_shapes)
             rng = np.random.default_rng([spec.seed, round_no, shard, g])
-            losses = []
-            for _ in range(epochs):
-                if spec.batch_size:
-                    perm = rng.permutation(n)
-                    parts = [perm[i:i + spec.batch_size] for i in range(0, n, spec.batch_size)]
-                else:
-                    parts = [np.arange(n)]
-                total = 0.0
-                for idx in parts:
-                    o, caches, updates = network.forward(params, x[idx], train=True, rng=rng)
-                    loss, dout = loss_and_grad(spec.loss, o, y[idx])
-                    grads = network.backward(params, caches, dout)
-                    opt.step(params, grads, state)
-                    params.update(updates)
-                    total += loss * len(idx)
-                losses.append(total)
+            losses = local_epochs(network, spec, params, state, x, y, epochs, rng)
             vec = np.concatenate([flatten_state(params, p_order), flatten_state(state, s_order)]) * n
             for c, start in enumerate(range(0, len(vec), CHUNK)):
                 out.append((g, "state", c, n, vec[start:start + CHUNK].tolist()))
@@ -152,14 +173,20 @@ def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col:
     """Fit ``spec.network`` to (x, y) samples; one model per value of ``group_col``.
 
     ``x`` may be a number, an array or a nested array (flattened row-major and
-    reshaped by the network's input shape); ``y`` a number or an array.
+    reshaped by the network's input shape); ``y`` a number or an array. By
+    default there is one shard per ``MIN_SHARD_ROWS`` samples, up to the
+    cluster's default parallelism.
     """
     spark = samples.sparkSession
     shared_dir(spark)
-    n_shards = shards or spark.sparkContext.defaultParallelism
     group = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
     data = samples.select(group.alias("_g"), _array_column(samples, x_col).alias("_x"),
                           _array_column(samples, y_col).alias("_y"))
+    if shards:
+        n_shards = shards
+    else:
+        n_rows = data.count()
+        n_shards = int(max(1, min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)))
     # Fixed shards for all rounds: round-robin spread, then a reliable checkpoint
     # so a lost executor cannot reshuffle rows between shards mid-fit.
     data = data.repartition(n_shards).checkpoint(eager=True)
