@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from panelcast.models.network import (Network, Optimizer, flatten_state, loss_and_grad,
                                       unflatten_state)
 from panelcast.models.store import weights_table
-from panelcast.session import shared_dir
+from panelcast.session import materialize, shared_dir
 
 CHUNK = 1 << 15  # values per reduced chunk of the flattened model state
 MIN_SHARD_ROWS = 1024  # fewer samples per shard make local epochs too noisy to average
@@ -189,7 +189,7 @@ def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col:
         n_shards = int(max(1, min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)))
     # Fixed shards for all rounds: round-robin spread, then a reliable checkpoint
     # so a lost executor cannot reshuffle rows between shards mid-fit.
-    data = data.repartition(n_shards).checkpoint(eager=True)
+    data = materialize(data.repartition(n_shards))
     groups = sorted(int(r[0]) for r in data.select("_g").distinct().collect())
     net = spec.network
     p_order = sorted(net.shapes)

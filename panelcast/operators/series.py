@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.session import shared_dir
+from panelcast.session import materialize
 
 # Rows per look-back block; a block is the unit of work of a look-back window.
 DEFAULT_BLOCK_ROWS = 8192
@@ -56,8 +56,7 @@ def sequence_index(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     # same plan may cut partitions differently. Materialise the numbered rows once
     # (a reliable checkpoint in spark.checkpoint.dir) so the offset table and the
     # rows it is joined back to see the same partitions, also after a lost executor.
-    shared_dir(df.sparkSession)
-    ranged = (ranged.checkpoint(eager=True)
+    ranged = (materialize(ranged)
                 .withColumn("_part", F.shiftright("_mid", _POS_BITS))
                 .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
                 .drop("_mid"))

@@ -34,7 +34,7 @@ from panelcast.plans.lifelog_views import BY_TIME, PERSON, SCALED_MEASURES, comp
 from panelcast.plans.linear_jobs import complete_housing
 from panelcast.plans.quote_jobs import PRICES, SYMBOL, priced_quotes
 from panelcast.plans.tabular_jobs import FLOWER_MEASURES, IMAGE_SIZE, sized_images
-from panelcast.session import run_dir
+from panelcast.session import materialize, run_dir
 from panelcast.sources.tables import HOUSING_FEATURES, LIFELOG_MEASURES, read_table
 
 ADMISSION_FEATURES = ["gre", "gpa", "rank"]
@@ -396,7 +396,7 @@ def _fold_training_windows(windows: DataFrame, k: int) -> DataFrame:
 
 
 def bmi_class_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               k: int = FOLDS, epochs: int = 5) -> DataFrame:
+                               k: int = FOLDS, epochs: int = 3) -> DataFrame:
     """Ten-fold per-person cross-validation of the next row's class from six-row windows.
 
     Per person, fold j tests windows j*m .. (j+1)*m - 1 (m = floor(windows / 10)) and
@@ -408,15 +408,17 @@ def bmi_class_cross_validation(spark: SparkSession, data_dir: str, out_dir: str
     base = out_dir or run_dir(spark, "bmi_class_cross_validation")
     w = class_windows(spark, data_dir, required=SCALED_MEASURES)
     w = sequence_index(w, PERSON, BY_TIME, index_col="wi", length_col="wn")
-    w = w.withColumn("test_fold", splits.test_fold("wi", "wn", k)).select(
-        "record_id", "x", "y", "test_fold").checkpoint(eager=True)
+    w = materialize(w.withColumn("test_fold", splits.test_fold("wi", "wn", k)).select(
+        "record_id", "x", "y", "test_fold"))
     train = _fold_training_windows(w, k).select(
         (F.col("record_id") * 64 + F.col("fold")).alias("sid"), (F.col("fold") * 100 + F.col("y")).alias("fy"),
         F.flatten("x").alias("x"))
-    balanced = smote(train, "sid", "fy", "x", k=5, seed=0).select(
+    # Every fold rebalances its own training windows: a bounded neighbour search (the
+    # rows nearest along the projection axis) keeps ten per-fold searches affordable.
+    balanced = smote(train, "sid", "fy", "x", k=5, seed=0, max_radius=1).select(
         (F.col("fy") / 100).cast("int").alias("fold"), (F.col("fy") % 100).alias("y"), "x")
-    spec = FitSpec(zoo.recurrent_dense_head(6, len(SCALED_MEASURES), 6, 3), "ce_logits", Optimizer("adam", 3e-3),
-                   epochs=epochs, batch_size=32, sync_every=1)
+    spec = FitSpec(zoo.recurrent_dense_head(6, len(SCALED_MEASURES), 6, 3), "ce_logits", Optimizer("adam", 1e-2),
+                   epochs=epochs, batch_size=512, sync_every=1)
     result = fit_distributed(balanced, spec, group_col="fold")
     _store_fit(spark, result, "bmi_class_cross_validation", base, with_group=True)
     test = predict(w.filter(F.col("test_fold").isNotNull()), spec.network, result.params, out_col="logits",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join
 # splitting, broadcast conversion from measured sizes), UTC wall-clock time and
@@ -57,3 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/panelcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    A reliable checkpoint of an uncached plan computes the plan twice (once for
+    the job that triggers it, once for the write), so the rows are cached for
+    the duration of the write and released afterwards. The result has a short
+    lineage and survives the loss of any executor.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
