@@ -1,18 +1,19 @@
 """Structured Streaming upsert of lifelog uploads into a latest-copy table.
 
-Every micro-batch is merged into the target: the previous snapshot and the new
-rows are reduced to the greatest ``uploaded_at`` per record (a hash aggregate on
-the record key) and written as a new snapshot folder; a commit row naming that
-folder and the batch id is then appended to the target's commit log. A batch
-replayed after a restart finds its commit and changes nothing; a batch that
-stopped before committing is simply written again to a fresh folder. There is
-no watermark, so rows are never dropped for arriving late. Progress of the
-source lives in the query's checkpoint folder, so a stopped job resumes where
-it left off.
-
-Each batch rewrites the whole target (copy-on-write). That keeps the job free
-of any table-format dependency; the merge itself is one shuffle on the record
-key and scales with the cluster.
+The target is split into ``buckets`` by a hash of the record key. Each
+micro-batch touches only the buckets its rows hash to: the committed contents
+of those buckets and the new rows are reduced to the greatest ``uploaded_at``
+per record (a hash aggregate on the key) and written as new bucket folders;
+then one commit row per rewritten bucket (batch id, bucket, folder) is
+appended to the target's commit log. The newest commit of every bucket is the
+table, so a batch costs the size of the buckets it touches, not the size of
+the table.
+
+A batch replayed after a restart finds its batch id committed and changes
+nothing; a batch that stopped before committing is simply written again to
+fresh folders. There is no watermark, so rows are never dropped for arriving
+late. Progress of the source lives in the query's checkpoint folder, so a
+stopped job resumes where it left off.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,39 +29,75 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.sources.lifelog import latest_per_key
 from panelcast.sources.tables import SCHEMAS
 
-_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("snapshot", T.StringType())])
+DEFAULT_BUCKETS = 64
 
+_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+                         T.StructField("folder", T.StringType())])
 
-def latest_commit(spark: SparkSession, target: str) -> tuple[int, str] | None:
-    """(batch id, snapshot folder) of the newest committed batch, if any."""
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The target bucket of a record key."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(_COMMITS).parquet(f"{target}/_commits")
+        return spark.read.schema(_COMMITS).parquet(f"{target}/_commits")
     except AnalysisException:
         return None
-    row = log.orderBy(F.desc("batch_id")).limit(1).collect()
-    return (row[0]["batch_id"], row[0]["snapshot"]) if row else None
 
 
-def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+def latest_batch(spark: SparkSession, target: str) -> int | None:
+    """Id of the newest committed batch, if any."""
+    log = _commits(spark, target)
+    if log is None:
+        return None
+    return log.agg(F.max("batch_id")).first()[0]
+
+
+def bucket_folders(spark: SparkSession, target: str, buckets: list[int] | None = None) -> list[str]:
+    """The committed folder of every bucket (or of the given buckets) that holds rows.
+
+    The log has one row per rewritten bucket per batch, and the list has at most
+    one folder per bucket, so it stays small whatever the table size.
+    """
+    log = _commits(spark, target)
+    if log is None:
+        return []
+    log = log.filter(F.col("folder").isNotNull())
+    if buckets is not None:
+        log = log.filter(F.col("bucket").isin(buckets))
+    newest = log.groupBy("bucket").agg(F.max_by("folder", "batch_id").alias("folder"))
+    return sorted(r["folder"] for r in newest.collect())
+
+
+def read_target(spark: SparkSession, target: str, schema: T.StructType,
+                buckets: list[int] | None = None) -> DataFrame:
     """The current contents of an upsert target (empty before the first commit)."""
-    head = latest_commit(spark, target)
-    if head is None:
+    folders = bucket_folders(spark, target, buckets)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(head[1])
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, target: str, key: str, version: str) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, target: str, key: str, version: str,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch into the target, at most once per batch id."""
     spark = batch.sparkSession
-    head = latest_commit(spark, target)
-    if head is not None and head[0] >= batch_id:
+    head = latest_batch(spark, target)
+    if head is not None and head >= batch_id:
         return
-    current = read_target(spark, target, batch.schema)
-    merged = latest_per_key(current.unionByName(batch), key, version).select(*batch.columns)
-    snapshot = f"{target}/snapshots/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    spark.createDataFrame([(batch_id, snapshot)], _COMMITS).coalesce(1) \
-        .write.mode("append").parquet(f"{target}/_commits")
+    cols = batch.columns
+    keyed = batch.withColumn("_bucket", bucket_of(key, buckets))
+    touched = sorted(r["_bucket"] for r in keyed.select("_bucket").distinct().collect())
+    commits = [(int(batch_id), -1, None)]
+    if touched:
+        current = read_target(spark, target, batch.schema, touched).withColumn("_bucket", bucket_of(key, buckets))
+        merged = latest_per_key(current.unionByName(keyed), key, version).select(*cols, "_bucket")
+        folder = f"{target}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        commits = [(int(batch_id), b, f"{folder}/_bucket={b}") for b in touched]
+    spark.createDataFrame(commits, _COMMITS).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
 
 
 def start_lifelog_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,

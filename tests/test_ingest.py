@@ -46,3 +46,20 @@ def test_stream_upsert_resumes_after_stop(spark, sf001):
     once = ij.lifelog_stream_upsert(spark, sf001, out_dir=f"{work}/once", source=source)
     rows = sorted(spark_rows(resumed)[1], key=str)
     assert rows == sorted(spark_rows(once)[1], key=str) == sorted(spark_rows(again)[1], key=str)
+
+
+def test_upsert_touches_only_its_buckets_and_ignores_replays(spark):
+    from panelcast.streaming.upsert import bucket_folders, read_target, upsert_batch
+    # Made-up records: two uploads of record 1, one of record 2, then a replay of batch 0.
+    schema = "record_id long, uploaded_at long, weight double"
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    b0 = spark.createDataFrame([(1, 10, 50.0), (2, 10, 60.0)], schema)
+    upsert_batch(b0, 0, target, "record_id", "uploaded_at", buckets=8)
+    first = bucket_folders(spark, target)
+    b1 = spark.createDataFrame([(1, 20, 51.0), (1, 5, 49.0)], schema)
+    upsert_batch(b1, 1, target, "record_id", "uploaded_at", buckets=8)
+    upsert_batch(b0, 0, target, "record_id", "uploaded_at", buckets=8)
+    after = bucket_folders(spark, target)
+    assert len(set(first) - set(after)) <= 1
+    rows = sorted(tuple(r) for r in read_target(spark, target, b0.schema).collect())
+    assert rows == [(1, 20, 51.0), (2, 10, 60.0)]
