@@ -182,14 +182,16 @@ def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col:
     group = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
     data = samples.select(group.alias("_g"), _array_column(samples, x_col).alias("_x"),
                           _array_column(samples, y_col).alias("_y"))
-    if shards:
-        n_shards = shards
-    else:
-        n_rows = data.count()
-        n_shards = int(max(1, min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)))
     # Fixed shards for all rounds: round-robin spread, then a reliable checkpoint
-    # so a lost executor cannot reshuffle rows between shards mid-fit.
-    data = materialize(data.repartition(n_shards))
+    # so a lost executor cannot reshuffle rows between shards mid-fit. The
+    # samples are computed once; the row count is read from the written copy and
+    # small sample sets are merged into fewer shards without another shuffle.
+    limit = shards or spark.sparkContext.defaultParallelism
+    data = materialize(data.repartition(limit))
+    if not shards:
+        n_shards = int(max(1, min(limit, data.count() // MIN_SHARD_ROWS)))
+        if n_shards < limit:
+            data = data.coalesce(n_shards)
     groups = sorted(int(r[0]) for r in data.select("_g").distinct().collect())
     net = spec.network
     p_order = sorted(net.shapes)
