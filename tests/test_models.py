@@ -101,3 +101,23 @@ def test_grouped_fit_learns_each_group(spark):
     scored = predict(df, net, res.params, group_col="g").collect()
     err = max(abs(r["pred"][0] - r["y"]) for r in scored)
     assert err < 0.3
+
+
+def test_stored_weights_reload_and_predict_the_same(spark, tmp_path):
+    from panelcast.models.store import load_weights, save_weights
+    # Made-up sequences: three steps of two values, target the last first value.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 3, 2))
+    df = spark.createDataFrame([(x[i].tolist(), float(x[i, -1, 0])) for i in range(40)],
+                               "x array<array<double>>, y double")
+    net = Network([L.Recurrent(4), L.LastStep(), L.Dense(1)], (3, 2))
+    res = fit_distributed(df, FitSpec(net, "mse", Optimizer("adam", 0.01), epochs=5, batch_size=8), shards=2)
+    path = str(tmp_path / "weights")
+    save_weights(spark, res.params[0], path)
+    reloaded = load_weights(spark, path, net.shapes)
+    np.testing.assert_allclose(net.predict(reloaded, x), net.predict(res.params[0], x), rtol=0, atol=0)
+    scored = predict(df, net, reloaded).collect()
+    want = net.predict(res.params[0], x).reshape(-1)
+    np.testing.assert_allclose([r["pred"][0] for r in scored], want, rtol=1e-12)
+    with pytest.raises(ValueError):
+        load_weights(spark, path, {**net.shapes, "extra": (1,)})
