@@ -39,11 +39,11 @@ def grams(letters: bytes) -> np.ndarray:
     return np.ndarray((max(len(letters) - Q + 1, 0),), "<u8", letters, 0, (1,)) if len(letters) >= Q else np.zeros(0, "<u8")
 
 
-def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def align(item: np.ndarray, text: np.ndarray, low: int, high: int, anywhere: bool = True) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into some stretch of ``text``, and where that stretch ends.
 
-    The stretch may start and end anywhere, as long as the alignment stays on
-    diagonals ``low`` to ``high``.
+    The alignment stays on diagonals ``low`` to ``high``. The stretch may end
+    anywhere; it starts anywhere too, or else with the text.
     """
     steps = np.arange(high - low + 1)
     worst = len(item) + len(text)
@@ -51,7 +51,7 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
     shift = max(0, -low)
     padded[shift:shift + len(text)] = text
     # row[k]: edits when the item's first i characters end at text position i + low + k.
-    row = np.where((steps + low >= 0) & (steps + low <= len(text)), 0, worst)
+    row = np.where((steps + low >= 0) & (steps + low <= len(text)), 0 if anywhere else steps + low, worst)
     for i, character in enumerate(item):
         at = i + low + shift
         row_next = row + (padded[at:at + len(steps)] != character)
@@ -133,7 +133,7 @@ class ItemIndex:
         edits, end = align(item, text, low, high)
         if edits > budget:
             return None
-        _, length = align(item[::-1], text[:end][::-1], 0, budget) if edits else (0, len(item))
+        _, length = align(item[::-1], text[:end][::-1], -budget, budget, anywhere=False) if edits else (0, len(item))
         return begin + end - length, begin + end, edits
 
     def _in_text(self, text: str, found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
