@@ -13,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.bit_table import bit_table, cells_for, flag_members, places
 from panelcast.llm.tables import id_and_text, read_table, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-CELLS_PER_ROW = 16
-# At most this many cells: the table of repeated ones, which every executor
-# receives, then has at most two million rows of two numbers.
-MAX_CELLS = 1 << 27
 
 
 def text_hash(text: Column) -> Column:
@@ -35,20 +32,11 @@ def flag_possible_repeats(rows: DataFrame, hashes: DataFrame, hash_col: str, fla
 
     ``hashes`` holds the column ``hash_col`` of all rows and is read twice.
     """
-    cells = min(MAX_CELLS, 1 << max(6, (CELLS_PER_ROW * hashes.count()).bit_length()))
-    places = [F.pmod(F.xxhash64(F.lit(seed), F.col(hash_col)), F.lit(cells)) for seed in (1, 2)]
+    cells = cells_for(hashes.count())
     # Both places of one row may coincide; then the row sets the cell once.
-    repeated = (hashes.select(F.explode(F.array_distinct(F.array(*places))).alias("cell"))
-                .groupBy("cell").count().filter("count > 1")
-                .groupBy(F.shiftright("cell", 6).alias("word"))
-                .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits")))
-    flagged, flag = rows, F.lit(True)
-    for n, place in enumerate(places):
-        word, bits = f"_{flag_col}_word{n}", f"_{flag_col}_bits{n}"
-        flagged = flagged.join(F.broadcast(repeated.toDF(word, bits)), F.shiftright(place, 6) == F.col(word), "left")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-        flag &= F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
-    return flagged.select(*[F.col(f"`{c}`") for c in rows.columns], flag.alias(flag_col))
+    repeated = (hashes.select(F.explode(F.array_distinct(F.array(*places(F.col(hash_col), cells)))).alias("cell"))
+                .groupBy("cell").count().filter("count > 1"))
+    return flag_members(rows, F.col(hash_col), bit_table(repeated), cells, flag_col)
 
 
 def copy_groups(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.bit_table import keep_members
 from panelcast.llm.fingerprints import repeated_fingerprints
 from panelcast.llm.graph import connected_components
 from panelcast.llm.tables import id_and_text, read_table, stored
@@ -69,17 +70,34 @@ def needed(n: Column, percent: int) -> Column:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles and ``repeated``, at least as many as also occur in other rows."""
+    """Per row of ``docs``: doc_id, n_shingles, the set's digest, and how many of its shingles surely are ``lone``.
+
+    Only half of all shingles are counted, the same half in every document: a
+    document far from all others shows that just as well.
+    """
     rows = docs.select(F.col("doc_id").cast("string").alias("id"), F.col("text").alias("content"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    found = repeated_fingerprints(rows, chars, lambda: Shingler(words).shingles)
-    return (found.select("row_key", "id", "n", (F.length("prints") / 4).cast("long").alias("prints"))
-            .groupBy("row_key").agg(F.max("id").cast("long").alias("doc_id"), F.sum("n").alias("n_shingles"),
-                                    F.sum("prints").alias("repeated")).drop("row_key"))
+
+    def maker():
+        shingler = Shingler(words)
+
+        def half(text: str) -> tuple[np.ndarray, str]:
+            shingles = shingler.shingles(text)
+            digest = blake2b(shingles.tobytes(), digest_size=16).hexdigest()
+            return shingles[(shingles >> np.uint64(31)) & np.uint64(1) == 0], f"{digest} {len(shingles)}"
+
+        return half
+
+    found = repeated_fingerprints(rows, chars, maker)
+    return (found.withColumn("lone", F.col("sent") - F.length("prints") / 4)
+            .groupBy("row_key").agg(F.max("id").cast("long").alias("doc_id"), F.max("note").alias("note"),
+                                    F.sum("lone").cast("long").alias("lone"))
+            .select("doc_id", F.substring_index("note", " ", 1).alias("digest"), "lone",
+                    F.substring_index("note", " ", -1).cast("long").alias("n_shingles")))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, a 128-bit digest of its shingle set, n and the shingles themselves."""
+    """The shingles of each row of ``docs`` (set_id, text): set_id, n and the shingles."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -88,28 +106,30 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array(np.diff(offsets).astype(np.int64)), pa.ListArray.from_arrays(offsets, values)],
-                ["doc_id", "digest", "n", "shingles"])
+                [batch.column("set_id"), pa.array(np.diff(offsets).astype(np.int64)),
+                 pa.ListArray.from_arrays(offsets, values)], ["set_id", "n", "shingles"])
 
-    return docs.mapInArrow(collect, "doc_id long, digest binary, n long, shingles array<long>")
+    return docs.select("set_id", "text").mapInArrow(collect, "set_id long, n long, shingles array<long>")
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each set, of which any two linked sets share one: set_id, n, shingle.
+    """The rarest shingles of each set, of which any two linked sets share one: set_id, n, shingle, place.
 
     A set of n shingles can miss n - needed(n) of them in a linked set, so one
     more than that, in an order common to all sets, must contain a shared one.
-    Shingles found in one set only come first in that order and are left out.
+    Shingles found in one set only come first in that order and are left out;
+    ``place`` counts all shingles of the set before this one.
     """
-    rows = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
+    rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
     common = rows.groupBy(F.col("shingle").alias("common")).agg(F.count(F.lit(1)).alias("found")).filter("found > 1")
     shared = rows.join(common, F.col("shingle") == F.col("common"))
     by_set = Window.partitionBy("set_id")
-    return (shared.withColumns({"place": F.row_number().over(by_set.orderBy("found", "shingle")),
-                                "alone": F.col("n") - F.count(F.lit(1)).over(by_set)})
-            .filter(F.col("place") <= F.col("n") - needed(F.col("n"), percent) + 1 - F.col("alone"))
-            .select("set_id", "n", "shingle"))
+    rank = F.row_number().over(by_set.orderBy("found", "shingle")) - 1 - F.count(F.lit(1)).over(by_set)
+    return (shared.select("set_id", "shingle", rank.alias("rank"))
+            .join(sets.select(F.col("set_id").alias("sized"), "n"), F.col("set_id") == F.col("sized"))
+            .withColumn("place", F.col("n") + F.col("rank"))
+            .filter(F.col("place") <= F.col("n") - needed(F.col("n"), percent))
+            .select("set_id", "n", "shingle", "place"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,21 +165,27 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         joined = rows.join(groups, F.col("set_id") == F.col("node"), "left")
         return joined.withColumn("home", F.coalesce("component", "set_id")).drop("node", "component")
 
-    # Sets that share a rare shingle with a group other than their own.
+    # Sets that share a rare shingle with a group other than their own. What follows the first shared
+    # shingle in their common order must suffice for a link, in the set and in some member of the group.
     at_home = stored(with_group(rare), "near-copies-homes")
-    visits = (at_home.join(at_home.select(F.col("shingle").alias("met"), F.col("home").alias("visited")).distinct(),
-                           (F.col("shingle") == F.col("met")) & (F.col("home") != F.col("visited")))
-              .select("set_id", "n", "visited").distinct())
+    hosts = at_home.groupBy(F.col("shingle").alias("met"), F.col("home").alias("visited")).agg(
+        F.max(F.col("n") - F.col("place")).alias("room"), F.min("n").alias("smallest"))
+    partner = F.greatest(F.min("smallest"), needed(F.col("n"), percent))
+    visits = (at_home.join(hosts, (F.col("shingle") == F.col("met")) & (F.col("home") != F.col("visited")))
+              .groupBy("set_id", "n", "visited")
+              .agg(F.least(F.col("n") - F.min("place"), F.max("room")).alias("room"),
+                   F.ceil((F.col("n") + partner) * percent / F.lit(100 + percent)).alias("wanted"))
+              .filter("room >= wanted").select("set_id", "n", "visited", "wanted"))
     visits = stored(visits, "near-copies-visits")
     # The token-group matrix, for the groups that are visited.
     members = with_group(sets.select("set_id", "n", "shingles")).join(
         visits.select(F.col("visited").alias("home")).distinct(), "home", "left_semi")
     matrix = members.select(F.col("home").alias("group"), F.explode("shingles").alias("cell")).distinct()
     guests = visits.join(sets.select(F.col("set_id").alias("guest"), "shingles"), F.col("set_id") == F.col("guest"))
-    opened = (guests.select("set_id", "n", "visited", F.explode("shingles").alias("shingle"))
+    opened = (guests.select("set_id", "wanted", "visited", F.explode("shingles").alias("shingle"))
               .join(matrix, (F.col("visited") == F.col("group")) & (F.col("shingle") == F.col("cell")))
-              .groupBy("set_id", "n", "visited").agg(F.count(F.lit(1)).alias("overlap"))
-              .filter(F.col("overlap") >= needed(F.col("n"), percent)))
+              .groupBy("set_id", "wanted", "visited").agg(F.count(F.lit(1)).alias("overlap"))
+              .filter("overlap >= wanted"))
     pairs = (opened.join(members.select("home", F.col("set_id").alias("member")), F.col("visited") == F.col("home"))
              .select(F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct())
     return links.unionByName(linked(pairs, sets, percent))
@@ -172,20 +198,20 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 75) -> Data
     least ``percent`` hundredths of their union in common; ``component_id`` is the
     smallest ``doc_id`` reachable by links. Texts with fewer words are one
     shingle; empty and missing texts have none and are linked with nothing. Rows
-    without an id have no component. Rows that share an id count as one document.
+    without an id have no component. Rows that share an id belong together; their first text stands for them.
     """
     texts = id_and_text(docs)
     counts = stored(shingle_counts(texts, words), "near-copies-counts")
-    able = (counts.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-                          & (F.col("repeated") >= needed(F.col("n_shingles"), percent)))
-            .select(F.col("doc_id").alias("able_id")).distinct())
-    found = stored(shingle_sets(texts.join(able, F.col("doc_id") == F.col("able_id"), "left_semi"), words)
-                   .filter("n > 0"), "near-copies-sets")
-    names = found.groupBy(F.col("digest").alias("named")).agg(F.min("doc_id").alias("set_id"))
-    sets = stored(found.join(names, (F.col("digest") == F.col("named")) & (F.col("doc_id") == F.col("set_id")))
-                  .dropDuplicates(["digest"]).select("set_id", "n", "shingles"), "near-copies-distinct")
+    able = counts.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+                         & (F.col("lone") <= F.col("n_shingles") - needed(F.col("n_shingles"), percent)))
+    names = stored(able.groupBy(F.col("digest").alias("named")).agg(F.min("doc_id").alias("set_id")), "near-copies-names")
+    ids = names.select("set_id").distinct()
+    # Most texts are ruled out before the join moves any.
+    chosen = (keep_members(texts, "doc_id", ids).join(ids, F.col("doc_id") == F.col("set_id"))
+              .groupBy("set_id").agg(F.min("text").alias("text")))
+    sets = stored(shingle_sets(chosen, words), "near-copies-sets")
     groups = connected_components(link_sets(sets, percent))
-    members = (found.select("doc_id", "digest").join(names, F.col("digest") == F.col("named"))
+    members = (able.select("doc_id", "digest").join(names, F.col("digest") == F.col("named"))
                .join(groups, F.col("set_id") == F.col("node"), "left")
                .groupBy(F.col("doc_id").alias("member_id"))
                .agg(F.min(F.coalesce("component", "set_id")).alias("component_id")))

@@ -64,8 +64,8 @@ def anchors(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(first), np.concatenate(last), np.concatenate(hashes)
 
 
-def _anchor_prints(content: str | bytes) -> np.ndarray:
-    return np.unique(anchors(content.encode() if isinstance(content, str) else content)[2])
+def _anchor_prints(content: str | bytes) -> tuple[np.ndarray, None]:
+    return np.unique(anchors(content.encode() if isinstance(content, str) else content)[2]), None
 
 
 def _with_repeated_anchors(rows: DataFrame, chars: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _regions(texts: DataFrame, chars: int) -> DataFrame:
 
 
 def _contexts(regions: DataFrame) -> DataFrame:
-    """Stretches of regions around anchors that several regions have: digest, at, context, anchor, holder."""
+    """Stretches of regions around anchors that several regions have: digest, at, anchor, context, its key, holder."""
     rows = regions.select(F.col("digest").alias("id"), F.col("region").alias("content"), "holder")
     chars = rows.agg(F.sum(F.length("content"))).first()[0] or 0
 
@@ -122,7 +122,8 @@ def _contexts(regions: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["digest", "at", "context", "anchor", "holder"])
 
     return (_with_repeated_anchors(rows, chars).select("id", "content", "holder", "prints")
-            .mapInArrow(cut, "digest string, at long, context binary, anchor long, holder long"))
+            .mapInArrow(cut, "digest string, at long, context binary, anchor long, holder long")
+            .withColumns({"digest": F.unhex("digest"), "key": F.unhex(F.md5("context"))}))
 
 
 def _sort_suffixes(table: pa.Table) -> pa.Table:
@@ -137,7 +138,7 @@ def _sort_suffixes(table: pa.Table) -> pa.Table:
     new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (oldest[1:] != oldest[:-1])])
     starts = np.flatnonzero(new)
     ends = np.concatenate([starts[1:], [len(owner)]]) - 1
-    return pa.table({"sorted": table.column("context").combine_chunks().take(pa.array(owner[starts])),
+    return pa.table({"sorted": table.column("key").combine_chunks().take(pa.array(owner[starts])),
                      "low": place[starts], "high": place[ends] + LENGTH, "oldest": oldest[starts]})
 
 
@@ -151,13 +152,14 @@ def find_repeated_spans(texts: DataFrame) -> DataFrame:
     found = stored(_regions(texts, chars), "spans-regions")
     regions = stored(found.groupBy("digest", "region").agg(F.min("doc_key").alias("holder")), "spans-distinct")
     contexts = stored(_contexts(regions), "spans-contexts")
-    distinct = contexts.groupBy("anchor", "context").agg(F.min("holder").alias("holder"))
     buckets = max(8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   1 + contexts.count() // CONTEXTS_PER_BUCKET)
-    suffixes = (distinct.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("bucket")
-                .applyInArrow(_sort_suffixes, "sorted binary, low long, high long, oldest long"))
-    older = (contexts.join(suffixes, F.col("context") == F.col("sorted")).filter("oldest < holder")
-             .select(F.col("digest").alias("within"), (F.col("at") + F.col("low")).alias("low"),
+    # Equal contexts become one after the shuffle by anchor, which the sort then uses as well.
+    suffixes = (contexts.select(F.pmod("anchor", F.lit(buckets)).alias("bucket"), "context", "key", "holder")
+                .repartition("bucket").groupBy("bucket", "context", "key").agg(F.min("holder").alias("holder"))
+                .groupBy("bucket").applyInArrow(_sort_suffixes, "sorted binary, low long, high long, oldest long"))
+    older = (contexts.join(suffixes, F.col("key") == F.col("sorted")).filter("oldest < holder")
+             .select(F.lower(F.hex("digest")).alias("within"), (F.col("at") + F.col("low")).alias("low"),
                      (F.col("at") + F.col("high")).alias("high")))
     places = found.select("id", "doc_key", "start", F.length("region").alias("size"), "digest").join(
         regions.select(F.col("digest").alias("region_digest"), "holder"), F.col("digest") == F.col("region_digest"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from llm_rows import rows_of, texts_of
-from panelcast.llm import exact_copies, graph, near_copies, repeated_lines
+from panelcast.llm import bit_table, exact_copies, graph, near_copies, repeated_lines
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -32,7 +32,7 @@ def test_exact_copies(documents):
 
 
 def test_a_crowded_filter_changes_nothing(odd_documents, monkeypatch):
-    monkeypatch.setattr(exact_copies, "MAX_CELLS", 64)
+    monkeypatch.setattr(bit_table, "MAX_CELLS", 64)
     assert rows_of(exact_copies.find_exact_copies(odd_documents)) == expected_copies(texts_of(odd_documents))
 
 
