@@ -22,7 +22,7 @@ def encode():
 def test_words_encoded_alone_give_the_ids_of_the_whole_text(encode):
     encoder = WordEncoder(tokenizer_path(), limit=3)
     for text in ["", " ", "it's  a\n\ntest", "don't stop now\x1c!!  x", "é ́a İstanbul ΣΑΣ",
-                 "a<|endoftext|>b <|startoftext|>", "\r\n tabs\tand\x0bmore 12345 ½ 漢字仮名 \U0001F600!?"]:
+                 "Été, ÑANDÚ?! straße... ŉx ½ª µm Ǆ × naïve-ÿ İx ſ", "a<|endoftext|>b <|startoftext|>", "\r\n tabs\tand\x0bmore 12345 ½ 漢字仮名 \U0001F600!?"]:
         assert encoder.encode(text) == encode(text)[:-1].tobytes(), text
 
 
