@@ -165,17 +165,20 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         joined = rows.join(groups, F.col("set_id") == F.col("node"), "left")
         return joined.withColumn("home", F.coalesce("component", "set_id")).drop("node", "component")
 
-    # Sets that share a rare shingle with a group other than their own. What follows the first shared
-    # shingle in their common order must suffice for a link, in the set and in some member of the group.
+    # Sets that share a rare shingle with a group other than their own. Of two linked sets the smaller one
+    # has a shared shingle even among fewer of its rarest. What follows the first shared shingle in their
+    # common order must suffice for a link, in the set and in some member of the group.
     at_home = stored(with_group(rare), "near-copies-homes")
-    hosts = at_home.groupBy(F.col("shingle").alias("met"), F.col("home").alias("visited")).agg(
-        F.max(F.col("n") - F.col("place")).alias("room"), F.min("n").alias("smallest"))
-    partner = F.greatest(F.min("smallest"), needed(F.col("n"), percent))
-    visits = (at_home.join(hosts, (F.col("shingle") == F.col("met")) & (F.col("home") != F.col("visited")))
-              .groupBy("set_id", "n", "visited")
-              .agg(F.least(F.col("n") - F.min("place"), F.max("room")).alias("room"),
-                   F.ceil((F.col("n") + partner) * percent / F.lit(100 + percent)).alias("wanted"))
-              .filter("room >= wanted").select("set_id", "n", "visited", "wanted"))
+    share = F.lit(100 + percent)
+    hosts = (at_home.filter(F.col("place") <= F.col("n") - F.ceil(2 * F.col("n") * percent / share))
+             .groupBy(F.col("shingle").alias("met"), F.col("home").alias("visited"))
+             .agg(F.max(F.col("n") - F.col("place")).alias("room"), F.min("n").alias("smallest")))
+    partner = F.greatest("smallest", needed(F.col("n"), percent))
+    wanted = F.ceil((F.col("n") + partner) * percent / share)
+    visits = (at_home.join(hosts, (F.col("shingle") == F.col("met")) & (F.col("home") != F.col("visited"))
+                           & (F.col("n") >= F.col("smallest")) & (F.col("room") >= wanted)
+                           & (F.col("n") - F.col("place") >= wanted))
+              .groupBy("set_id", "visited").agg(F.min(wanted).alias("wanted")))
     visits = stored(visits, "near-copies-visits")
     # The token-group matrix, for the groups that are visited.
     members = with_group(sets.select("set_id", "n", "shingles")).join(
