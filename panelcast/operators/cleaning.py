@@ -4,35 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import nan_to_null, parse_double
+from panelcast.functions.columns import nan_to_null
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*names)
-
-
-def select_positions(df: DataFrame, positions: Sequence[int] | slice) -> DataFrame:
-    """Keep columns by position: a list (negative positions count from the end) or a slice."""
+def select_positions(df: DataFrame, positions: Sequence[int | slice]) -> DataFrame:
+    """Keep columns by position, in the given order: single ones (negative positions count from the end) and slices."""
     cols = df.columns
-    chosen = cols[positions] if isinstance(positions, slice) else [cols[p] for p in positions]
-    return df.select(*chosen)
-
-
-def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Read text columns as doubles; unreadable text becomes NULL."""
-    return df.withColumns({c: parse_double(c) for c in cols})
+    return df.select(*[c for p in positions for c in (cols[p] if isinstance(p, slice) else [cols[p]])])
 
 
 def drop_sentinels(df: DataFrame, cols: Sequence[str], token: str = "-") -> DataFrame:
-    """Keep rows where no listed column equals ``token`` after trimming; NULLs are kept."""
-    cond = F.lit(True)
+    """Keep rows where no listed column equals ``token``; NULLs are kept."""
+    marked = F.lit(False)
     for c in cols:
-        cond = cond & ~F.coalesce(F.trim(F.col(c)) == F.lit(token), F.lit(False))
-    return df.filter(cond)
+        marked = marked | F.col(c).eqNullSafe(token)
+    return df.filter(~marked)
+
+
+def strict_int(c: str) -> Column:
+    """A number as an int, cut toward zero; NaN and values beyond int stop the job."""
+    x = F.col(c)
+    fits = x.isNull() | ((x > -(2.0 ** 31) - 1) & (x < 2.0 ** 31))
+    return F.when(fits, x.cast("int")).otherwise(F.raise_error(F.concat(F.lit(f"{c} is no int: "), x.cast("string"))))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:

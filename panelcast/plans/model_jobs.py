@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.columns import all_present, bmi_band, held_out, nan_to_null, normalise_species, \
+from panelcast.functions.columns import all_present, as_timestamp, bmi_band, nan_to_null, normalise_species, \
     parse_whole_number, SPECIES_BY_CODE
 from panelcast.models import zoo
 from panelcast.models.network import Network, Optimizer
@@ -308,7 +308,8 @@ def bmi_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     _store_fit(spark, result, "bmi_forecast", out_dir)
     test = predict(w.filter(F.col("side") == "test"), spec.network, result.params)
     back = scaling.inverse_minmax_expr(F.col("pred")[0], "bmi")
-    return test.select("person_id", "record_id", "collect_datetime", "actual", back.alias("predicted"))
+    return test.select("person_id", "record_id", as_timestamp("collect_datetime").alias("collect_datetime"), "actual",
+                       back.alias("predicted"))
 
 
 def weight_band_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
@@ -317,8 +318,9 @@ def weight_band_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     features = ["step_count", "burn_calorie", "eat_calorie", "height"]
     cur = load_current_lifelog(spark, data_dir).withColumn("step_count", parse_whole_number("step_count"))
     cur = cur.filter(all_present(features + ["weight"])).withColumn("step_count", F.col("step_count").cast("double"))
-    train = cur.filter(F.col("collect_datetime") < F.lit(cutoff))
-    test = cur.filter(F.col("collect_datetime") >= F.lit(cutoff))
+    # Compared as wall-clock time, whatever the time zone of the session or of its driver.
+    later = F.col("collect_datetime") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    train, test = cur.filter(~later), cur.filter(later)
     weights, bias, _ = fit_least_squares(train, features, "weight")
     scored = test.withColumn("pred_kg", linear_prediction(features, weights, bias))
     sq_m = F.pow(F.col("height") / 100.0, 2)
@@ -372,7 +374,8 @@ def quote_volume_regression(spark: SparkSession, data_dir: str, out_dir: str | N
     q = priced_quotes(spark, data_dir).select("symbol", "trade_date", *PRICES, "volume")
     s = splits.split_fraction(sequence_index(q, SYMBOL, ["trade_date"], index_col="i", length_col="n"),
                               "i", "n", fraction)
-    train = s.filter(F.col("side") == "train")
+    # A symbol with a single day has no training days; its scalers come from that day.
+    train = s.filter((F.col("side") == "train") | (F.col("n") == 1))
     stats = scaling.fit_standard(train, PRICES, SYMBOL).join(scaling.fit_minmax(train, ["volume"], SYMBOL), SYMBOL)
     stats.write.mode("errorifexists").parquet(f"{base}/scalers")
     stats = spark.read.parquet(f"{base}/scalers")

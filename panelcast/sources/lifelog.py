@@ -17,13 +17,13 @@ from panelcast.sources.tables import DOUBLE_COLUMNS, SCHEMAS
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Implemented as a hash aggregate (``max_by`` over a struct of the row), so
-    each map task first reduces its own copies before the shuffle on ``key``;
-    a key's copies never need to meet in a window.
+    Rows that share a key and a version must be copies. Every column is picked by
+    an aggregate of its own, so columns that a job does not use are neither read
+    nor shuffled, and each map task first reduces its own copies.
     """
-    others = [c for c in df.columns if c != key]
-    picked = F.max_by(F.struct(*others), F.col(version)).alias("_row")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    others = [c for c in df.columns if c not in (key, version)]
+    picked = df.groupBy(key).agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others])
+    return picked.select(key, *[c for c in df.columns if c != key])
 
 
 def nan_as_null(df: DataFrame, cols: list[str]) -> DataFrame:
