@@ -4,9 +4,9 @@ The result is exact, and most documents leave the work early:
 
 1. A document can only be linked if most of its shingles also occur elsewhere.
    One shuffle of 32-bit fingerprints counts, for every document, how many do.
-2. The few remaining documents are reduced to distinct shingle sets. Each set is
-   compared with one leader for each of its rarest shingles, and sets linked to a
-   common leader form a group.
+2. The few remaining documents are reduced to distinct shingle sets. Each rare
+   shingle has a leader, a set holding it; each set is compared with two of its
+   leaders, and sets linked to a common leader form a group.
 3. The matrix of groups and shingles holds the union of each group's shingles.
    Where a set shares a rare shingle with another group, its overlap with that
    group's union bounds its overlap with every member. Only groups that pass this
@@ -156,8 +156,12 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the sets connected by similarities of at least ``percent``."""
     rare = stored(rare_shingles(sets, percent), "near-copies-rare")
     leaders = rare.groupBy(F.col("shingle").alias("led")).agg(F.min("set_id").alias("a"))
-    to_leaders = (rare.join(leaders, F.col("shingle") == F.col("led")).filter("a <> set_id")
-                  .select("a", F.col("set_id").alias("b")).distinct())
+    # A set is compared with two of its leaders: the one it shares most with, and the smallest.
+    shared = (rare.join(leaders, F.col("shingle") == F.col("led")).filter("a <> set_id")
+              .groupBy("set_id", "a").agg(F.count(F.lit(1)).alias("both")))
+    chosen = F.array(F.max_by("a", F.struct("both", -F.col("a"))), F.min("a"))
+    to_leaders = (shared.groupBy(F.col("set_id").alias("b")).agg(F.array_distinct(chosen).alias("leaders"))
+                  .select(F.explode("leaders").alias("a"), "b"))
     links = stored(linked(to_leaders, sets, percent), "near-copies-links")
     groups = connected_components(links)
 
