@@ -10,13 +10,16 @@ The result is exact, and most documents leave the work early:
 3. The matrix of groups and shingles holds the union of each group's shingles.
    Where a set shares a rare shingle with another group, its overlap with that
    group's union bounds its overlap with every member. Only groups that pass this
-   bound are opened and compared member by member.
+   bound are opened. A parity sketch of each set then bounds how many shingles
+   two sets differ in, and only pairs that pass this too are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ from panelcast.llm.fingerprints import repeated_fingerprints
 from panelcast.llm.graph import connected_components
 from panelcast.llm.tables import id_and_text, read_table, stored
 
+# Bits of a parity sketch, kept as 64-bit integers.
+SKETCH_BITS = 1024
+
 
 class Shingler(dict):
     """64-bit hashes of word sequences; the hashes of frequent words are kept."""
@@ -96,8 +102,26 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
                     F.substring_index("note", " ", -1).cast("long").alias("n_shingles")))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` places, whether an odd number of ``shingles`` falls there.
+
+    A shingle that only one of two sets has flips one place, so the sets differ
+    in at least as many shingles as their sketches differ in places.
+    """
+    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
+def may_link(percent: int) -> Column:
+    """Whether the sketches of a guest and a member leave room for a link."""
+    apart = reduce(add, (F.bit_count(F.col("guest_sketch")[n].bitwiseXOR(F.col("sketch")[n]))
+                         for n in range(SKETCH_BITS // 64)))
+    both = F.col("guest_n") + F.col("n")
+    return (both - apart) * (100 + percent) >= both * 2 * percent
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The shingles of each row of ``docs`` (set_id, text): set_id, n and the shingles."""
+    """The shingles of each row of ``docs`` (set_id, text): set_id, n, the shingles and their sketch."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -105,11 +129,13 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
             sets = [shingler.shingles(text) for text in batch.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            sketches = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_id"), pa.array(np.diff(offsets).astype(np.int64)),
-                 pa.ListArray.from_arrays(offsets, values)], ["set_id", "n", "shingles"])
+                 pa.ListArray.from_arrays(offsets, values), sketches], ["set_id", "n", "shingles", "sketch"])
 
-    return docs.select("set_id", "text").mapInArrow(collect, "set_id long, n long, shingles array<long>")
+    return docs.select("set_id", "text").mapInArrow(
+        collect, "set_id long, n long, shingles array<long>, sketch array<long>")
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -185,7 +211,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
               .groupBy("set_id", "visited").agg(F.min(wanted).alias("wanted")))
     visits = stored(visits, "near-copies-visits")
     # The token-group matrix, for the groups that are visited.
-    members = with_group(sets.select("set_id", "n", "shingles")).join(
+    members = with_group(sets).join(
         visits.select(F.col("visited").alias("home")).distinct(), "home", "left_semi")
     matrix = members.select(F.col("home").alias("group"), F.explode("shingles").alias("cell")).distinct()
     guests = visits.join(sets.select(F.col("set_id").alias("guest"), "shingles"), F.col("set_id") == F.col("guest"))
@@ -193,7 +219,10 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
               .join(matrix, (F.col("visited") == F.col("group")) & (F.col("shingle") == F.col("cell")))
               .groupBy("set_id", "wanted", "visited").agg(F.count(F.lit(1)).alias("overlap"))
               .filter("overlap >= wanted"))
-    pairs = (opened.join(members.select("home", F.col("set_id").alias("member")), F.col("visited") == F.col("home"))
+    sketched = opened.select("set_id", "visited").join(
+        sets.select("set_id", F.col("n").alias("guest_n"), F.col("sketch").alias("guest_sketch")), "set_id")
+    pairs = (sketched.join(members.select("home", F.col("set_id").alias("member"), "n", "sketch"),
+                           (F.col("visited") == F.col("home")) & may_link(percent))
              .select(F.least("set_id", "member").alias("a"), F.greatest("set_id", "member").alias("b")).distinct())
     return links.unionByName(linked(pairs, sets, percent))
 

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from llm_rows import rows_of, texts_of
@@ -135,3 +136,12 @@ def test_components_of_a_graph(spark, edges):
             root[a] = root[b] = min(root[a], root[b])
     found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert rows_of(found) == sorted(((n, r) for n, r in root.items() if n != r), key=repr)
+
+
+def test_sketches_never_overstate_a_difference():
+    shingler = near_copies.Shingler(5)
+    base = [f"w{n}" for n in range(900)]
+    for cut in (0, 1, 7, 60, 400, 900):
+        a, b = shingler.shingles(" ".join(base)), shingler.shingles(" ".join(base[cut:] + ["new"] * cut))
+        flipped = near_copies.parity_sketch(a) ^ near_copies.parity_sketch(b)
+        assert sum(int(x).bit_count() for x in flipped.view(np.uint64)) <= len(np.setxor1d(a, b))
