@@ -61,6 +61,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/panelcast-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which every run of ``job`` finds the tables of earlier ones.
+
+    Spark gives each session a folder of its own below ``spark.checkpoint.dir``;
+    this one lies beside them.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/panelcast-tables/{job}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 

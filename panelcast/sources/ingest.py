@@ -2,7 +2,8 @@
 
 A job output lives in a folder holding data folders and a small commit log.
 Each run writes its data to a new folder and then appends a commit row naming
-that folder and the input files it was made from. A rerun over the same input
+that folder and the state of the input files it was made from: their paths,
+sizes and times of change. A rerun over the same input
 finds its commit and returns the stored table instead of writing again; a run
 that stopped before committing leaves an unreferenced folder behind and never
 a half-visible table. Nothing is ever deleted or overwritten.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import as_timestamp
-from panelcast.session import run_dir
+from panelcast.session import table_dir
 from panelcast.sources.lifelog import clean_lifelog_values, current_lifelog, lifelog_quarantine_reason
 from panelcast.sources.tables import read_table
 
@@ -26,8 +27,15 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("inputs", T.StringType()),
                                T.StructField("outputs", T.MapType(T.StringType(), T.StringType()))])
 
 
+# Part of every commit: raise it when the stored values change for the same input.
+RULES_VERSION = 1
+
+
 def _input_key(df: DataFrame) -> str:
-    return "\n".join(sorted(df.inputFiles()))
+    """A short key of the files behind ``df``, which changes when one is added, replaced or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"rules {RULES_VERSION}, {count} files, {total}"
 
 
 def committed_outputs(spark: SparkSession, base: str, inputs: str) -> dict[str, str] | None:
@@ -42,8 +50,8 @@ def committed_outputs(spark: SparkSession, base: str, inputs: str) -> dict[str,
 
 def write_committed(spark: SparkSession, base: str, source: DataFrame,
                     tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write ``tables`` (name -> DataFrame) under ``base`` once per set of input files
-    of ``source`` and return them as read back from storage."""
+    """Write ``tables`` (name -> DataFrame) under ``base`` once per state of the
+    input files of ``source`` and return them as read back from storage."""
     inputs = _input_key(source)
     outputs = committed_outputs(spark, base, inputs)
     if outputs is None:
@@ -66,7 +74,8 @@ def lifelog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Load the raw lifelog with its declared schema, keep the current copy of every
     record, clean its values and store the clean table; rows with neither weight nor
     height go to a quarantine table with a reason. Rerunning over the same files
-    returns the stored table without writing it again."""
+    returns the stored table without writing it again, also in a later session with
+    the same ``spark.checkpoint.dir``."""
     raw = read_table(spark, data_dir, "lifelog")
     cleaned = clean_lifelog_values(current_lifelog(raw))
     checked = cleaned.withColumn("reason", lifelog_quarantine_reason(cleaned))
@@ -75,7 +84,7 @@ def lifelog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         *[ts.get(c, F.col(c)) for c in LIFELOG_CLEAN_COLUMNS])
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
         *[ts.get(c, F.col(c)) for c in LIFELOG_CLEAN_COLUMNS], "reason")
-    base = out_dir or run_dir(spark, "lifelog_ingest")
+    base = out_dir or table_dir(spark, "lifelog_ingest")
     stored = write_committed(spark, base, raw, {"clean": clean, "quarantine": quarantine})
     return stored["clean"]
 

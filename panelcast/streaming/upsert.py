@@ -4,14 +4,15 @@ The target is split into ``buckets`` by a hash of the record key. Each
 micro-batch touches only the buckets its rows hash to: the committed contents
 of those buckets and the new rows are reduced to the greatest ``uploaded_at``
 per record (a hash aggregate on the key) and written as new bucket folders;
-then one commit row per rewritten bucket (batch id, bucket, folder) is
-appended to the target's commit log. The newest commit of every bucket is the
+then one commit row per rewritten bucket (version, stream, batch id, bucket,
+folder) is appended to the target's commit log. The newest commit of every bucket is the
 table, so a batch costs the size of the buckets it touches, not the size of
 the table.
 
 A batch replayed after a restart finds its batch id committed and changes
 nothing; a batch that stopped before committing is simply written again to
-fresh folders. There is no watermark, so rows are never dropped for arriving
+fresh folders. Batch ids count within one stream: when its checkpoint is lost, a
+new stream starts at 0 and its batches are merged again. There is no watermark, so rows are never dropped for arriving
 late. Progress of the source lives in the query's checkpoint folder, so a
 stopped job resumes where it left off.
 """
@@ -31,7 +32,8 @@ from panelcast.sources.tables import SCHEMAS
 
 DEFAULT_BUCKETS = 64
 
-_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("stream", T.StringType()),
+                         T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
                          T.StructField("folder", T.StringType())])
 
 
@@ -47,12 +49,18 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def latest_batch(spark: SparkSession, target: str) -> int | None:
-    """Id of the newest committed batch, if any."""
+def latest_commit(spark: SparkSession, target: str, stream: str) -> tuple[int, int]:
+    """The newest version of the target and the newest batch of ``stream`` in it; -1 if there is none."""
     log = _commits(spark, target)
     if log is None:
-        return None
-    return log.agg(F.max("batch_id")).first()[0]
+        return -1, -1
+    batch = F.max(F.when(F.col("stream") == stream, F.col("batch_id")))
+    return tuple(log.agg(F.coalesce(F.max("version"), F.lit(-1)), F.coalesce(batch, F.lit(-1))).first())
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave to the stream which keeps its progress in ``checkpoint``."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
 
 
 def bucket_folders(spark: SparkSession, target: str, buckets: list[int] | None = None) -> list[str]:
@@ -67,7 +75,7 @@ def bucket_folders(spark: SparkSession, target: str, buckets: list[int] | None =
     log = log.filter(F.col("folder").isNotNull())
     if buckets is not None:
         log = log.filter(F.col("bucket").isin(buckets))
-    newest = log.groupBy("bucket").agg(F.max_by("folder", "batch_id").alias("folder"))
+    newest = log.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
     return sorted(r["folder"] for r in newest.collect())
 
 
@@ -81,22 +89,23 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType,
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, target: str, key: str, version: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch into the target, at most once per batch id."""
+                 buckets: int = DEFAULT_BUCKETS, stream: str = "") -> None:
+    """Merge one micro-batch into the target, at most once per batch id of ``stream``."""
     spark = batch.sparkSession
-    head = latest_batch(spark, target)
-    if head is not None and head >= batch_id:
+    head, done = latest_commit(spark, target, stream)
+    if done >= batch_id:
         return
+    commit = (head + 1, stream, int(batch_id))
     cols = batch.columns
     keyed = batch.withColumn("_bucket", bucket_of(key, buckets))
     touched = sorted(r["_bucket"] for r in keyed.select("_bucket").distinct().collect())
-    commits = [(int(batch_id), -1, None)]
+    commits = [(*commit, -1, None)]
     if touched:
         current = read_target(spark, target, batch.schema, touched).withColumn("_bucket", bucket_of(key, buckets))
         merged = latest_per_key(current.unionByName(keyed), key, version).select(*cols, "_bucket")
         folder = f"{target}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-        commits = [(int(batch_id), b, f"{folder}/_bucket={b}") for b in touched]
+        commits = [(*commit, b, f"{folder}/_bucket={b}") for b in touched]
     spark.createDataFrame(commits, _COMMITS).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
 
 
@@ -111,8 +120,13 @@ def start_lifelog_upsert(spark: SparkSession, source: str, target: str, checkpoi
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, target, "record_id", "uploaded_at",
+                     stream=stream_id(batch.sparkSession, checkpoint))
+
     writer = (stream.writeStream
-                    .foreachBatch(lambda df, bid: upsert_batch(df, bid, target, "record_id", "uploaded_at"))
+                    .foreachBatch(merge)
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.plans import ingest_jobs as ij
 from panelcast.sources.tables import read_table
+from panelcast.streaming.upsert import bucket_folders, read_target, start_lifelog_upsert, upsert_batch
 
 
 def test_lifelog_ingest_matches_sql(spark, sf001):
@@ -24,6 +25,16 @@ def test_lifelog_ingest_rerun_keeps_one_copy(spark, sf001):
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
 
 
+def test_lifelog_ingest_keeps_its_place_and_sees_replaced_files(spark, sf001):
+    raw = read_table(spark, sf001, "lifelog")
+    data = tempfile.mkdtemp(prefix="lifelog-")
+    raw.filter("record_id % 2 = 0").write.parquet(f"{data}/lifelog.parquet")
+    half = ij.lifelog_ingest(spark, data)
+    assert ij.lifelog_ingest(spark, data).inputFiles() == half.inputFiles()
+    raw.write.mode("overwrite").parquet(f"{data}/lifelog.parquet")
+    assert ij.lifelog_ingest(spark, data).count() > half.count() > 0
+
+
 def test_stream_upsert_matches_sql(spark, sf001):
     assert_matches_sql(ij.lifelog_stream_upsert(spark, sf001), ij.LIFELOG_STREAM_UPSERT_SQL, sf001)
 
@@ -48,8 +59,18 @@ def test_stream_upsert_resumes_after_stop(spark, sf001):
     assert rows == sorted(spark_rows(once)[1], key=str) == sorted(spark_rows(again)[1], key=str)
 
 
+def test_stream_upsert_goes_on_after_a_lost_checkpoint(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    raw = read_table(spark, sf001, "lifelog")
+    raw.filter("record_id % 4 = 0").write.parquet(f"{work}/src/a")
+    start_lifelog_upsert(spark, f"{work}/src/*", f"{work}/table", f"{work}/progress").awaitTermination()
+    raw.filter("record_id % 4 <> 0").write.parquet(f"{work}/src/b")
+    start_lifelog_upsert(spark, f"{work}/src/*", f"{work}/table", f"{work}/new-progress").awaitTermination()
+    table = read_target(spark, f"{work}/table", raw.schema)
+    assert table.count() == raw.select("record_id").distinct().count()
+
+
 def test_upsert_touches_only_its_buckets_and_ignores_replays(spark):
-    from panelcast.streaming.upsert import bucket_folders, read_target, upsert_batch
     # Made-up records: two uploads of record 1, one of record 2, then a replay of batch 0.
     schema = "record_id long, uploaded_at long, weight double"
     target = tempfile.mkdtemp(prefix="upsert-") + "/t"
