@@ -1,15 +1,18 @@
 """Data-parallel training and scoring of ``Network`` models over a DataFrame.
 
-Training never collects samples. The samples are spread over a fixed set of
-shards (one partition each, checkpointed so every round sees the same rows).
-Each round broadcasts the current model and optimizer state, every shard runs
-``sync_every`` local epochs of mini-batch (or full-batch) descent on its own
-rows in an Arrow-batched task, and the shard models are averaged, weighted by
-their sample counts (federated averaging, McMahan et al., 2017). The average
-is computed by a Spark aggregate over fixed-size chunks of the flattened
+Training never collects samples. They are spread over shards whose size is set
+by the fit alone, so the fitted model does not depend on the cluster.
+
+* Full-batch fits sum the gradients of all samples, one step per epoch. While the
+  samples fit into one shard, a task runs many epochs in a row; with more shards,
+  each epoch is one pass in which every task adds up gradients batch by batch.
+* Mini-batch fits run ``sync_every`` local epochs on every shard and then average
+  the shard models, weighted by their sample counts (federated averaging,
+  McMahan et al., 2017). With one shard this equals single-process training.
+
+Sums are taken by a Spark aggregate over fixed-size chunks of the flattened
 state, so each reducer holds one chunk and the driver receives one model per
-group, whatever the number of shards. With one shard the result equals
-single-process training.
+group, whatever the number of shards.
 
 Several independent models (for example one per cross-validation fold) train
 in the same rounds when the samples carry a group column: every shard fits
@@ -34,7 +37,8 @@ from panelcast.models.store import weights_table
 from panelcast.session import materialize, shared_dir
 
 CHUNK = 1 << 15  # values per reduced chunk of the flattened model state
-MIN_SHARD_ROWS = 1024  # fewer samples per shard make local epochs too noisy to average
+SHARD_STEPS = 64  # mini-batches of each group in a shard: fewer make local epochs too noisy to average
+SHARD_VALUES = 4_000_000  # input values of full-batch samples that one task holds
 
 _PART_SCHEMA = T.StructType([
     T.StructField("_g", T.LongType()),
@@ -50,7 +54,8 @@ class FitSpec:
     """What to fit and how.
 
     ``batch_size`` None means full-batch descent; ``sync_every`` is the number of
-    local epochs between two averages of the shard models.
+    local epochs between two averages of the shard models, or of epochs that one
+    task runs in a row when it holds all samples.
     """
 
     network: Network
@@ -135,6 +140,52 @@ def fit_local(spec: FitSpec, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np
     return params, [t / max(len(x), 1) for t in sums]
 
 
+def shard_count(spec: FitSpec, counts: dict[int, int]) -> int:
+    """How many shards a fit of groups with ``counts`` samples uses; the cluster has no say in it."""
+    if spec.batch_size is None:
+        rows = max(1, SHARD_VALUES // int(np.prod(spec.network.input_shape)))
+    else:
+        rows = SHARD_STEPS * spec.batch_size * max(1, len(counts))
+    return max(1, -(-sum(counts.values()) // rows))
+
+
+def _samples_by_group(pdf: pd.DataFrame):
+    """Group, inputs and targets of the rows of each group."""
+    for g, sub in pdf.groupby("_g", sort=True):
+        yield (int(g), np.stack(sub["_x"].to_numpy()).astype(np.float64),
+               np.stack(sub["_y"].to_numpy()).astype(np.float64))
+
+
+def _part_rows(g: int, n: int, total: np.ndarray, losses: list[float]) -> list[tuple]:
+    """What a task reports for a group: a vector summed over its ``n`` samples, in chunks, and summed losses."""
+    chunks = [(g, "state", c, n, total[start:start + CHUNK].tolist())
+              for c, start in enumerate(range(0, len(total), CHUNK))]
+    return [*chunks, (g, "loss", 0, n, losses)]
+
+
+def _gradient_task(network: Network, spec: FitSpec, state_bc, p_order: list[str], epoch: int):
+    """Sum the gradients of a shard's samples, one Arrow batch at a time; buffers are summed in their places."""
+    shapes = network.shapes
+
+    def run(batches):
+        from pyspark import TaskContext
+        rng = np.random.default_rng([spec.seed, epoch, TaskContext.get().partitionId()])
+        sums: dict[int, list] = {}
+        for pdf in batches:
+            for g, x, y in _samples_by_group(pdf):
+                params = unflatten_state(state_bc.value[g][0], p_order, shapes)
+                out, caches, updates = network.forward(params, x, train=True, rng=rng)
+                loss, dout = loss_and_grad(spec.loss, out, y)
+                grads = {**network.backward(params, caches, dout), **updates}
+                n, total, losses = sums.get(g, (0, 0.0, 0.0))
+                sums[g] = [n + len(x), total + flatten_state(grads, p_order) * len(x), losses + loss * len(x)]
+        rows = [row for g, (n, total, loss) in sums.items() for row in _part_rows(g, n, total, [loss])]
+        if rows:
+            yield pd.DataFrame(rows, columns=["_g", "kind", "chunk", "n", "v"])
+
+    return run
+
+
 def _shard_task(network: Network, spec: FitSpec, state_bc, orders, epochs: int, round_no: int):
     p_order, s_order = orders
     shapes = network.shapes
@@ -148,51 +199,54 @@ def _shard_task(network: Network, spec: FitSpec, state_bc, orders, epochs: int,
         shard = TaskContext.get().partitionId()
         state_all = state_bc.value
         out = []
-        for g, sub in pdf.groupby("_g", sort=True):
-            g = int(g)
-            x = np.stack(sub["_x"].to_numpy()).astype(np.float64)
-            y = np.stack(sub["_y"].to_numpy()).astype(np.float64)
-            n = len(x)
+        for g, x, y in _samples_by_group(pdf):
             p_vec, s_vec = state_all[g]
             params = unflatten_state(p_vec, p_order, shapes)
-            s_shapes = {k: (1,) if k == "t" else shapes[k.split(":", 1)[1]] for k in s_order}
-            state = unflatten_state(s_vec, s_order, s_shapes)
+            state = unflatten_state(s_vec, s_order, _optimizer_shapes(network, s_order))
             rng = np.random.default_rng([spec.seed, round_no, shard, g])
             losses = local_epochs(network, spec, params, state, x, y, epochs, rng)
-            vec = np.concatenate([flatten_state(params, p_order), flatten_state(state, s_order)]) * n
-            for c, start in enumerate(range(0, len(vec), CHUNK)):
-                out.append((g, "state", c, n, vec[start:start + CHUNK].tolist()))
-            out.append((g, "loss", 0, n, losses))
+            vec = np.concatenate([flatten_state(params, p_order), flatten_state(state, s_order)])
+            out += _part_rows(g, len(x), vec * len(x), losses)
         yield pd.DataFrame(out, columns=["_g", "kind", "chunk", "n", "v"])
 
     return run
 
 
+def _optimizer_shapes(network: Network, s_order: list[str]) -> dict[str, tuple[int, ...]]:
+    return {k: (1,) if k == "t" else network.shapes[k.split(":", 1)[1]] for k in s_order}
+
+
+def _stepped(spec: FitSpec, state: tuple[np.ndarray, np.ndarray], mean: np.ndarray, p_order: list[str],
+             s_order: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The flattened model and optimizer state after one step along the mean gradient of all samples."""
+    net = spec.network
+    params = unflatten_state(state[0], p_order, net.shapes)
+    opt_state = unflatten_state(state[1], s_order, _optimizer_shapes(net, s_order))
+    means = unflatten_state(mean, p_order, net.shapes)
+    spec.optimizer.step(params, {k: v for k, v in means.items() if k not in net.buffers}, opt_state)
+    params.update({k: v for k, v in means.items() if k in net.buffers})
+    return flatten_state(params, p_order), flatten_state(opt_state, s_order)
+
+
 def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col: str = "y",
                     group_col: str | None = None, shards: int | None = None) -> FitResult:
     """Fit ``spec.network`` to (x, y) samples; one model per value of ``group_col``.
 
     ``x`` may be a number, an array or a nested array (flattened row-major and
-    reshaped by the network's input shape); ``y`` a number or an array. By
-    default there is one shard per ``MIN_SHARD_ROWS`` samples, up to the
-    cluster's default parallelism.
+    reshaped by the network's input shape); ``y`` a number or an array.
+    ``shards`` overrides ``shard_count``.
     """
     spark = samples.sparkSession
     shared_dir(spark)
     group = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
-    data = samples.select(group.alias("_g"), _array_column(samples, x_col).alias("_x"),
-                          _array_column(samples, y_col).alias("_y"))
-    # Fixed shards for all rounds: round-robin spread, then a reliable checkpoint
-    # so a lost executor cannot reshuffle rows between shards mid-fit. The
-    # samples are computed once; the row count is read from the written copy and
-    # small sample sets are merged into fewer shards without another shuffle.
-    limit = shards or spark.sparkContext.defaultParallelism
-    data = materialize(data.repartition(limit))
-    if not shards:
-        n_shards = int(max(1, min(limit, data.count() // MIN_SHARD_ROWS)))
-        if n_shards < limit:
-            data = data.coalesce(n_shards)
-    groups = sorted(int(r[0]) for r in data.select("_g").distinct().collect())
+    # The samples are computed once, and the written copy keeps every shard the same in all rounds.
+    data = materialize(samples.select(group.alias("_g"), _array_column(samples, x_col).alias("_x"),
+                                      _array_column(samples, y_col).alias("_y")))
+    counts = {int(r["_g"]): r["count"] for r in data.groupBy("_g").count().collect()}
+    groups = sorted(counts)
+    shards = shards or shard_count(spec, counts)
+    data = data.coalesce(1) if shards == 1 else materialize(data.repartition(shards))
+    summed = spec.batch_size is None and shards > 1
     net = spec.network
     p_order = sorted(net.shapes)
     init = net.init(spec.seed)
@@ -205,9 +259,11 @@ def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col:
     done, round_no = 0, 0
     sc = spark.sparkContext
     while groups and done < spec.epochs:
-        epochs = min(spec.sync_every, spec.epochs - done)
+        epochs = 1 if summed else min(spec.sync_every, spec.epochs - done)
         bc = sc.broadcast(state)
-        parts = data.mapInPandas(_shard_task(net, spec, bc, (p_order, s_order), epochs, round_no), _PART_SCHEMA)
+        task = (_gradient_task(net, spec, bc, p_order, done) if summed
+                else _shard_task(net, spec, bc, (p_order, s_order), epochs, round_no))
+        parts = data.mapInPandas(task, _PART_SCHEMA)
         reduced = (parts.groupBy("_g", "kind", "chunk")
                         .agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("v")).alias("v"))
                         .collect())
@@ -224,7 +280,8 @@ def fit_distributed(samples: DataFrame, spec: FitSpec, x_col: str = "x", y_col:
                 sums.setdefault(g, {})[int(r["chunk"])] = r["v"].toArray()
         for g in groups:
             vec = np.concatenate([sums[g][c] for c in sorted(sums[g])]) / counts[g]
-            state[g] = (vec[:n_params], vec[n_params:])
+            state[g] = (_stepped(spec, state[g], vec, p_order, s_order) if summed
+                        else (vec[:n_params], vec[n_params:]))
         done += epochs
         round_no += 1
     for g in groups:

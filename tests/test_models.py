@@ -84,6 +84,20 @@ def test_fit_one_shard_equals_local_training(spark):
         np.testing.assert_allclose(got.params[0][k], params[k], rtol=1e-9)
 
 
+def test_full_batch_fit_does_not_depend_on_shards(spark):
+    # Made-up regression rows in two groups.
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(200, 3))
+    rows = [(n % 2, x[n].tolist(), float(x[n, 0] * (1 + n % 2))) for n in range(200)]
+    df = spark.createDataFrame(rows, "g int, x array<double>, y double")
+    spec = FitSpec(Network([L.Dense(4), L.Dense(1)], (3,)), "mse", Optimizer("adam", 0.05), epochs=8, sync_every=4)
+    one, many = (fit_distributed(df, spec, group_col="g", shards=n) for n in (1, 5))
+    np.testing.assert_allclose(many.log, one.log, rtol=1e-9)
+    for g in (0, 1):
+        for k, v in one.params[g].items():
+            np.testing.assert_allclose(many.params[g][k], v, rtol=1e-7, atol=1e-12)
+
+
 def test_grouped_fit_learns_each_group(spark):
     # Made-up rows: two groups with opposite planted slopes.
     rng = np.random.default_rng(1)
