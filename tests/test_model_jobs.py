@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import duck_rows
+from frames import data_dir, duck_rows
 from panelcast.plans import model_jobs as mj
 
 CURRENT = """WITH cur AS (
@@ -119,8 +119,17 @@ def test_fit_logs_fall(spark, sf001, job):
     assert rows[-1]["loss"] < rows[0]["loss"]
 
 
+@pytest.mark.parametrize("job", ["fit_mlp_regressor", "fit_mlp_classifier", "fit_lstm_all_steps", "fit_lstm_last_step",
+                                 "fit_bilstm", "fit_lstm_classifier", "fit_stacked_lstm", "fit_cnn"])
+def test_small_fits_learn_and_store_their_weights(spark, tmp_path, job):
+    log = getattr(mj, job)(spark, data_dir("sf0.001"), out_dir=str(tmp_path / job), epochs=5)
+    rows = log.orderBy("epoch").collect()
+    assert [r["epoch"] for r in rows] == list(range(5))
+    assert rows[-1]["loss"] < rows[0]["loss"]
+    assert spark.read.parquet(str(tmp_path / job / "weights")).count() > 0
+
+
 def test_cross_validation_report_is_one_row_of_fractions(spark):
-    from frames import data_dir
     out = mj.bmi_class_cross_validation(spark, data_dir("sf0.001"))
     rows = out.collect()
     assert len(rows) == 1
