@@ -106,7 +106,7 @@ def _regions(texts: DataFrame, chars: int) -> DataFrame:
 
 
 def _contexts(regions: DataFrame) -> DataFrame:
-    """Stretches of regions around anchors that several regions have: digest, at, anchor, context, its key, holder."""
+    """Stretches of regions around anchors that several regions have: digest, at, anchor, context, holder."""
     rows = regions.select(F.col("digest").alias("id"), F.col("region").alias("content"), "holder")
     chars = rows.agg(F.sum(F.length("content"))).first()[0] or 0
 
@@ -123,12 +123,12 @@ def _contexts(regions: DataFrame) -> DataFrame:
 
     return (_with_repeated_anchors(rows, chars).select("id", "content", "holder", "prints")
             .mapInArrow(cut, "digest string, at long, context binary, anchor long, holder long")
-            .withColumns({"digest": F.unhex("digest"), "key": F.unhex(F.md5("context"))}))
+            .withColumn("digest", F.unhex("digest")))
 
 
 def _sort_suffixes(table: pa.Table) -> pa.Table:
-    """For the windows of distinct contexts, runs with the same smallest id of a holder."""
-    texts, holder = table.column("context").to_pylist(), table.column("holder").to_numpy()
+    """For the windows of distinct contexts, runs that a holder older than some holder of the context has, too."""
+    texts, holder, latest = table.column("context").to_pylist(), *(table.column(c).to_numpy() for c in ("holder", "latest"))
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts) + bytes(PADDING), np.uint8)
     windows = sizes - LENGTH + 1
@@ -138,6 +138,8 @@ def _sort_suffixes(table: pa.Table) -> pa.Table:
     new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (oldest[1:] != oldest[:-1])])
     starts = np.flatnonzero(new)
     ends = np.concatenate([starts[1:], [len(owner)]]) - 1
+    useful = oldest[starts] < latest[owner[starts]]
+    starts, ends = starts[useful], ends[useful]
     return pa.table({"sorted": table.column("key").combine_chunks().take(pa.array(owner[starts])),
                      "low": place[starts], "high": place[ends] + LENGTH, "oldest": oldest[starts]})
 
@@ -149,16 +151,18 @@ def find_repeated_spans(texts: DataFrame) -> DataFrame:
     documents) and content.
     """
     chars = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    found = stored(_regions(texts, chars), "spans-regions")
-    regions = stored(found.groupBy("digest", "region").agg(F.min("doc_key").alias("holder")), "spans-distinct")
-    contexts = stored(_contexts(regions), "spans-contexts")
+    found = stored(_regions(texts, chars), "spans-regions", "zstd")
+    regions = stored(found.groupBy("digest", "region").agg(F.min("doc_key").alias("holder")), "spans-distinct", "zstd")
+    contexts = stored(_contexts(regions), "spans-contexts", "zstd")
     buckets = max(8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   1 + contexts.count() // CONTEXTS_PER_BUCKET)
+    key = F.unhex(F.md5("context"))
     # Equal contexts become one after the shuffle by anchor, which the sort then uses as well.
-    suffixes = (contexts.select(F.pmod("anchor", F.lit(buckets)).alias("bucket"), "context", "key", "holder")
-                .repartition("bucket").groupBy("bucket", "context", "key").agg(F.min("holder").alias("holder"))
+    suffixes = (contexts.select(F.pmod("anchor", F.lit(buckets)).alias("bucket"), "context", "holder")
+                .repartition("bucket").groupBy("bucket", "context")
+                .agg(F.min("holder").alias("holder"), F.max("holder").alias("latest")).withColumn("key", key)
                 .groupBy("bucket").applyInArrow(_sort_suffixes, "sorted binary, low long, high long, oldest long"))
-    older = (contexts.join(suffixes, F.col("key") == F.col("sorted")).filter("oldest < holder")
+    older = (contexts.select("digest", "at", "holder", key.alias("key")).join(suffixes, F.col("key") == F.col("sorted")).filter("oldest < holder")
              .select(F.lower(F.hex("digest")).alias("within"), (F.col("at") + F.col("low")).alias("low"),
                      (F.col("at") + F.col("high")).alias("high")))
     places = found.select("id", "doc_key", "start", F.length("region").alias("size"), "digest").join(

@@ -21,15 +21,25 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+# Lets Spark delete the shuffle files of a query when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once below the shared folder and continue from the written table.
 
     The rows are then fixed, survive a lost executor without being computed
-    again, and later steps read only the columns they use.
+    again, and later steps read only the columns they use. The shuffle files behind
+    them are of no more use and are dropped at once.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def byte_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
