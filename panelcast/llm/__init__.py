@@ -13,6 +13,9 @@ near_copies      near duplicates through a token-group matrix
 packing          fixed-length training sequences with a controlled source mixture
 repeated_spans   byte strings repeated across documents, by suffix sorting
 quality_model    text quality learned from positive and unlabelled rows
+sentence_pieces  piece encoding that knows the source bytes of every piece, and decoding
+centroid_clusters  k-means of embeddings with distance bounds from pivot pairs
+hard_negatives   near rows of other labels, by threshold joins over embeddings
 
 Nothing else in the library imports this subpackage.
 """
