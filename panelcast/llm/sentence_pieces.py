@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
@@ -24,7 +25,7 @@ from panelcast.llm.tables import id_and_text, read_table
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Characters of text encoded before the results are handed on.
-CHARS_PER_BATCH = 2_000_000
+CHARS_PER_BATCH = 500_000
 
 
 def model_path(path: str | None = None) -> str:
@@ -119,37 +120,41 @@ class PieceEncoder:
         return ids, source[begins], source[ends]
 
 
-def _slices(texts: list[str]) -> Iterator[slice]:
-    start = size = 0
-    for at, text in enumerate(texts):
-        size += len(text)
-        if size >= CHARS_PER_BATCH:
-            yield slice(start, at + 1)
-            start, size = at + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of rows that hold about ``CHARS_PER_BATCH`` bytes of text together, or one longer text."""
+    start, ends = 0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHARS_PER_BATCH, "right")))
+        yield start, stop - start
+        start = stop
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """Pieces of every whole text: doc_id, ids, begins and ends, one row per row of ``docs``.
 
     Piece ``n`` has the id ``ids[n]`` and stands for the UTF-8 bytes from
     ``begins[n]`` up to ``ends[n]`` of the text. No begin or end ids are added.
-    A missing or empty text has no pieces; repeated rows and missing ids are kept.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    With ``decode``, a column ``decoded`` holds the text that the ids spell (see
+    ``decode_ids``). A missing or empty text has no pieces; repeated rows and missing
+    ids are kept. Columns other than ``doc_id`` and ``text`` are ignored.
     """
+    names = ["doc_id", "ids", "begins", "ends"] + ["decoded"] * decode
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_file)
+        decoder = SentencePieceProcessor(model_file=model_file) if decode else None
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in _slices(texts):
-                rows = [encoder.encode(text) for text in texts[part]]
+            for part in _slices(batch.column("text")):
+                rows = [encoder.encode(text) for text in batch.column("text").slice(*part).to_pylist()]
                 offsets = np.concatenate([[0], np.cumsum([len(row[0]) for row in rows])]).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(offsets, np.concatenate(column).astype(np.int32)) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *lists], ["doc_id", "ids", "begins", "ends"])
+                columns = [pa.ListArray.from_arrays(offsets, np.concatenate(column).astype(np.int32)) for column in zip(*rows)]
+                if decode:
+                    columns.append(pa.array([decoder.decode(row[0].tolist()) if len(row[0]) else "" for row in rows], pa.string()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(*part), *columns], names)
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>, begins array<int>, ends array<int>")
+    schema = "doc_id long, ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * decode
+    return id_and_text(docs).mapInArrow(encode, schema)
 
 
 def decode_ids(pieces: DataFrame, model_file: str) -> DataFrame:
@@ -170,8 +175,7 @@ def decode_ids(pieces: DataFrame, model_file: str) -> DataFrame:
 
 def piece_report(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode all documents and decode them again: the number of pieces and checksums of ids and texts."""
-    path = model_path(model_file)
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    pieces = encode_texts(read_table(spark, data_dir, "documents"), model_path(model_file), decode=True)
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -53,6 +53,8 @@ def test_documents_round_trip(spark, documents, library):
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     decoded = {(i, tuple(ids), digest(text)) for i, ids, text in decode_ids(pieces, model_path()).collect()}
     assert decoded == {(i, tuple(ids), digest(library.decode(ids) if ids else "")) for i, ids in want}
+    at_once = encode_texts(documents, model_path(), decode=True).select("doc_id", "ids", "decoded").collect()
+    assert {(i, tuple(ids), digest(text)) for i, ids, text in at_once} == decoded
 
 
 def test_spans_cover_the_source(spark, odd_documents):
