@@ -6,10 +6,10 @@ identify a row uniquely).
 
 Skew is the main design constraint: one key (a shared demo account, a busy
 symbol) may hold a large share of all rows, and a window partitioned by the key
-alone would run that whole series in one task. So positions are computed from a
-range-partitioned sort (a hot key spreads over many partitions) plus a small
-per-partition offset table, and look-back windows run over fixed-size blocks of
-positions, each block carrying a copy of the few rows it needs from the block
+alone would run that whole series in one task. So long series are cut into buckets
+by their leading order column, rows are numbered within buckets, and the row
+counts of earlier buckets are added. Look-back windows run over fixed-size blocks
+of positions, each block carrying a copy of the few rows it needs from the block
 before it.
 """
 
@@ -19,59 +19,73 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from panelcast.session import materialize
+from pyspark.sql import types as T
 
 # Rows per look-back block; a block is the unit of work of a look-back window.
 DEFAULT_BLOCK_ROWS = 8192
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+# Rows of one series that are numbered in one task. Longer series are cut into buckets; at most
+# one series per this many rows is longer, which bounds the tables of long series and of buckets.
+BUCKET_ROWS = 65_536
+
 
+def _same_keys(keys: Sequence[str]) -> Column:
+    """Join condition between ``keys`` and their copies named ``_of_<key>``."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return cond
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, cond, how)
-    return joined.drop(*[right[c] for c in cols])
+
+def _as_number(df: DataFrame, order: str | Column) -> Column:
+    """The order column as a double that never falls where the column rises (NaN counts as missing)."""
+    value = F.col(order) if isinstance(order, str) else order
+    kind = df.select(value).schema[0].dataType
+    if isinstance(kind, T.NumericType):
+        return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        day = F.unix_date(value.cast("date")).cast("double")
+        if isinstance(kind, T.DateType):
+            return day
+        return day * 86400.0 + F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value)
+    raise TypeError(f"series are ordered by numbers or times first, not by {kind.simpleString()}")
 
 
 def sequence_index(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    index_col: str = "i", length_col: str | None = None,
-                   partitions: int | None = None) -> DataFrame:
+                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add the 0-based position of every row within its key, by ``order``.
 
-    With ``length_col`` the series length is added as well. Works for any key
-    skew: the rows are range-partitioned on ``keys + order`` (so a long series
-    spans several partitions), numbered inside each partition, and shifted by
-    the number of rows of the same key in earlier partitions. The offsets come
-    from a table with one row per (partition, key) that Spark joins back on
-    (partition, key), a join key no series can dominate.
+    With ``length_col`` the series length is added as well. A series of more than
+    ``bucket_rows`` rows is cut into equal ranges of its first order column, a number
+    or a time. Every task numbers the rows of one (key, range) pair, and the row
+    counts of the ranges before it, from an aggregate of a few rows per long
+    series, are added. So the rows are shuffled once and nothing is written. Rows that share one
+    value of the first order column stay together.
+
+    ``df`` is evaluated up to three times and must give the same rows each time.
     """
     keys = list(keys)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n_parts, *sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    # Range bounds are sampled when the exchange runs, so two evaluations of the
-    # same plan may cut partitions differently. Materialise the numbered rows once
-    # (a reliable checkpoint in spark.checkpoint.dir) so the offset table and the
-    # rows it is joined back to see the same partitions, also after a lost executor.
-    ranged = (materialize(ranged)
-                .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
-                .drop("_mid"))
-    spans = ranged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"),
-                                               F.count(F.lit(1)).alias("_cnt"))
-    by_key = Window.partitionBy(*keys)
-    spans = spans.select(
-        "_part", *keys, "_first",
-        (F.sum("_cnt").over(by_key.orderBy("_part")) - F.col("_cnt")).alias("_offset"),
-        F.sum("_cnt").over(by_key).alias("_len"))
-    out = _null_safe_join(ranged, spans, ["_part", *keys])
-    out = out.withColumn(index_col, F.col("_offset") + F.col("_pos") - F.col("_first"))
+    sort_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    rows = df.withColumn("_lead", _as_number(df, order[0]))
+    long = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_lead").alias("_low"), F.max("_lead").alias("_high"))
+                .filter(F.col("_rows") > bucket_rows).withColumnsRenamed({k: f"_of_{k}" for k in keys}))
+    part = F.floor((F.col("_lead") - F.col("_low")) / (F.col("_high") - F.col("_low")) * F.ceil(F.col("_rows") / bucket_rows))
+    # Missing values sort first. A short series, or one with a single value, is one bucket.
+    bucket = F.when(F.col("_high") > F.col("_low"), F.coalesce(part, F.lit(-1))).otherwise(0)
+    last = [f"_of_{k}" for k in keys] + ["_lead", "_low", "_high"]
+    rows = rows.join(F.broadcast(long), _same_keys(keys), "left").withColumn("_bucket", bucket).drop(*last)
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    before = (rows.filter(F.col("_rows").isNotNull()).groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
+                  .withColumn("_before", F.sum("_count").over(in_order) - F.col("_count")).drop("_count")
+                  .withColumnsRenamed({c: f"_of_{c}" for c in [*keys, "_bucket"]}))
+    group = Window.partitionBy(*keys, "_bucket")
+    rows = rows.withColumn("_place", F.row_number().over(group.orderBy(*sort_cols)) - 1)
     if length_col:
-        out = out.withColumn(length_col, F.col("_len"))
-    return out.drop("_part", "_pos", "_first", "_offset", "_len")
+        rows = rows.withColumn(length_col, F.coalesce("_rows", F.count(F.lit(1)).over(group)))
+    rows = rows.join(F.broadcast(before), _same_keys([*keys, "_bucket"]), "left")
+    return (rows.withColumn(index_col, F.col("_place") + F.coalesce("_before", F.lit(0)))
+                .drop("_rows", "_bucket", "_place", "_before", *[f"_of_{c}" for c in [*keys, "_bucket"]]))
 
 
 def with_lookback(df: DataFrame, keys: Sequence[str], index_col: str, reach: int,

@@ -297,7 +297,8 @@ def bmi_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Next-row bmi of every test target with seven earlier rows, from an LSTM read at its
     last step, in original units. Scaling uses statistics of all people's training rows."""
     cur = complete_measures(load_current_lifelog(spark, data_dir), LIFELOG_MEASURES)
-    s = splits.split_fraction(person_series(cur), "i", "n", fraction)
+    # Read by the scaler, the fit and the forecast.
+    s = materialize(splits.split_fraction(person_series(cur), "i", "n", fraction))
     stats = scaling.fit_minmax(s.filter(F.col("side") == "train"), LIFELOG_MEASURES)
     scaled = scaling.attach_stats(s.withColumn("actual", F.col("bmi")), stats)
     scaled = scaled.withColumns({c: scaling.minmax_expr(c) for c in LIFELOG_MEASURES})
@@ -372,8 +373,8 @@ def quote_volume_regression(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     base = out_dir or run_dir(spark, "quote_volume_regression")
     q = priced_quotes(spark, data_dir).select("symbol", "trade_date", *PRICES, "volume")
-    s = splits.split_fraction(sequence_index(q, SYMBOL, ["trade_date"], index_col="i", length_col="n"),
-                              "i", "n", fraction)
+    s = materialize(splits.split_fraction(sequence_index(q, SYMBOL, ["trade_date"], index_col="i", length_col="n"),
+                                          "i", "n", fraction))
     # A symbol with a single day has no training days; its scalers come from that day.
     train = s.filter((F.col("side") == "train") | (F.col("n") == 1))
     stats = scaling.fit_standard(train, PRICES, SYMBOL).join(scaling.fit_minmax(train, ["volume"], SYMBOL), SYMBOL)

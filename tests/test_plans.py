@@ -26,7 +26,10 @@ WINDOW_JOBS = {
 def test_window_jobs_stay_partitioned_and_jvm_side(spark, sf001, name):
     text = plan_text(WINDOW_JOBS[name](spark, sf001))
     assert "BatchEvalPython" not in text
-    assert "SinglePartition" not in text
+    # Only the few partial results of an aggregate over all rows may meet in one task.
+    lines = text.splitlines()
+    users = [above for above, line in zip(lines, lines[1:]) if "Exchange SinglePartition" in line]
+    assert all("HashAggregate(keys=[]" in above for above in users), users
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
