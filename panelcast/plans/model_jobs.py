@@ -29,7 +29,7 @@ from panelcast.operators import metrics, scaling, splits
 from panelcast.operators.linear import fit_least_squares, linear_prediction
 from panelcast.operators.resampling import smote
 from panelcast.operators.series import sequence_index, sliding_windows
-from panelcast.plans.lifelog_views import BY_TIME, PERSON, SCALED_MEASURES, complete_measures, \
+from panelcast.plans.lifelog_views import PERSON, SCALED_MEASURES, complete_measures, \
     load_current_lifelog, person_series
 from panelcast.plans.linear_jobs import complete_housing
 from panelcast.plans.quote_jobs import PRICES, SYMBOL, priced_quotes
@@ -192,7 +192,7 @@ def fit_lstm_dense(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def class_windows(spark: SparkSession, data_dir: str, length: int = 6, required=LIFELOG_MEASURES) -> DataFrame:
     """Six-row windows of the five z-scored measures with the next row's class (label - 1)."""
     w = lifelog_windows(spark, data_dir, length, SCALED_MEASURES, "standard", required)
-    return w.select("person_id", "record_id", "collect_datetime", "i", "x", (F.col("label") - 1).alias("y"))
+    return w.select("person_id", "record_id", "collect_datetime", "i", "n", "x", (F.col("label") - 1).alias("y"))
 
 
 def fit_lstm_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -411,15 +411,15 @@ def bmi_class_cross_validation(spark: SparkSession, data_dir: str, out_dir: str
     """
     base = out_dir or run_dir(spark, "bmi_class_cross_validation")
     w = class_windows(spark, data_dir, required=SCALED_MEASURES)
-    w = sequence_index(w, PERSON, BY_TIME, index_col="wi", length_col="wn")
+    # A series of n rows has n - 6 windows, the first of which ends before position 6.
+    w = w.withColumns({"wi": F.col("i") - 6, "wn": F.col("n") - 6})
     w = materialize(w.withColumn("test_fold", splits.test_fold("wi", "wn", k)).select(
         "record_id", "x", "y", "test_fold"))
     train = _fold_training_windows(w, k).select(
         (F.col("record_id") * 64 + F.col("fold")).alias("sid"), (F.col("fold") * 100 + F.col("y")).alias("fy"),
         F.flatten("x").alias("x"))
-    # Every fold rebalances its own training windows: a bounded neighbour search (the
-    # rows nearest along the projection axis) keeps ten per-fold searches affordable.
-    balanced = smote(train, "sid", "fy", "x", k=5, seed=0, max_radius=1).select(
+    # Every fold rebalances its own training windows.
+    balanced = smote(train, "sid", "fy", "x", k=5, seed=0).select(
         (F.col("fy") / 100).cast("int").alias("fold"), (F.col("fy") % 100).alias("y"), "x")
     spec = FitSpec(zoo.recurrent_dense_head(6, len(SCALED_MEASURES), 6, 3), "ce_logits", Optimizer("adam", 1e-2),
                    epochs=epochs, batch_size=512, sync_every=1)
