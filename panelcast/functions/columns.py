@@ -54,6 +54,12 @@ def parse_whole_number(c: str | Column) -> Column:
     return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast(T.LongType()))
 
 
+def parse_digits(c: str | Column) -> Column:
+    """Trimmed text made of digits only, as a double; anything else gives NULL."""
+    text = F.trim(col_(c))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast(T.DoubleType()))
+
+
 def body_mass_index(weight_kg: str | Column, height_cm: str | Column) -> Column:
     """weight / (height / 100)^2; NULL when an input is missing, NaN or height is 0."""
     w = nan_to_null(weight_kg)

@@ -9,12 +9,15 @@ from panelcast.functions.columns import nan_to_null, parse_double
 from panelcast.operators import cleaning
 from panelcast.plans.survey_jobs import MISSING_MARK
 from panelcast.session import run_dir
-from panelcast.sources.tables import DOUBLE_COLUMNS, SCHEMAS, read_table
+from panelcast.sources.tables import DOUBLE_COLUMNS, SCHEMAS, read_table, table_path
 
 
 def lifelog_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record id, six features and the class of every stored log row, chosen by position."""
-    return cleaning.select_positions(read_table(spark, data_dir, "lifelog"), [0, slice(4, 10), -2])
+    """Record id, six features and the class of every stored log row, chosen by position.
+
+    Positions are those of the stored files, so the table is read with its own schema.
+    """
+    return cleaning.select_positions(spark.read.parquet(table_path(data_dir, "lifelog")), [0, slice(4, 10), -2])
 
 
 LIFELOG_FEATURES_SQL = """SELECT record_id, height, weight, step_count, burn_calorie, eat_calorie, sleep, label

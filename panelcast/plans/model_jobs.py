@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import all_present, as_timestamp, bmi_band, nan_to_null, normalise_species, \
-    parse_whole_number, SPECIES_BY_CODE
+    SPECIES_BY_CODE
 from panelcast.models import zoo
 from panelcast.models.network import Network, Optimizer
 from panelcast.models.store import WEIGHTS_SCHEMA
@@ -35,6 +35,7 @@ from panelcast.plans.linear_jobs import complete_housing
 from panelcast.plans.quote_jobs import PRICES, SYMBOL, priced_quotes
 from panelcast.plans.tabular_jobs import FLOWER_MEASURES, IMAGE_SIZE, sized_images
 from panelcast.session import materialize, run_dir
+from panelcast.sources.lifelog import clean_lifelog_values
 from panelcast.sources.tables import HOUSING_FEATURES, LIFELOG_MEASURES, read_table
 
 ADMISSION_FEATURES = ["gre", "gpa", "rank"]
@@ -317,7 +318,7 @@ def weight_band_report(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     """Weight predicted by least squares on steps, calories and height; error in kg and
     agreement of the body-mass bands derived from predicted and true weight on later rows."""
     features = ["step_count", "burn_calorie", "eat_calorie", "height"]
-    cur = load_current_lifelog(spark, data_dir).withColumn("step_count", parse_whole_number("step_count"))
+    cur = clean_lifelog_values(load_current_lifelog(spark, data_dir))
     cur = cur.filter(all_present(features + ["weight"])).withColumn("step_count", F.col("step_count").cast("double"))
     # Compared as wall-clock time, whatever the time zone of the session or of its driver.
     later = F.col("collect_datetime") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")

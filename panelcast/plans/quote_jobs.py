@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.columns import nan_to_null
 from panelcast.operators import scaling, splits
 from panelcast.operators.series import first_rows, sequence_index
 from panelcast.session import run_dir
@@ -89,7 +90,7 @@ def quote_problem(df: DataFrame):
     high), else NULL."""
     bad_price = F.lit(False)
     for c in PRICES:
-        bad_price = bad_price | F.col(c).isNull() | (F.col(c) <= 0)
+        bad_price = bad_price | F.coalesce(nan_to_null(c) <= 0, F.lit(True))
     return (F.when(bad_price, F.lit("bad_price"))
              .when(F.col("low") > F.col("high"), F.lit("low_above_high")))
 
@@ -99,7 +100,9 @@ def quotes_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Repeated rows count once, halted days (no close or zero volume) are left
     out, and invalid price rows go to a quarantine table with their reason.
-    Returns the clean table as read back from storage.
+    Returns the clean table as read back from storage. The folders are named by a
+    copy of the symbol, ``symbol_folder``: a folder name cannot tell an empty
+    symbol from a missing one.
     """
     base = out_dir or run_dir(spark, "quotes_ingest")
     q = distinct_quotes(spark, data_dir)
@@ -107,15 +110,16 @@ def quotes_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     checked = live.withColumn("reason", quote_problem(live))
     (checked.filter(F.col("reason").isNotNull())
             .write.mode("errorifexists").parquet(f"{base}/quarantine"))
-    (checked.filter(F.col("reason").isNull()).drop("reason")
-            .write.mode("errorifexists").partitionBy("symbol").parquet(f"{base}/quotes"))
+    (checked.filter(F.col("reason").isNull()).drop("reason").withColumn("symbol_folder", F.col("symbol"))
+            .write.mode("errorifexists").partitionBy("symbol_folder").parquet(f"{base}/quotes"))
     stored = spark.read.schema(SCHEMAS["quotes"]).parquet(f"{base}/quotes")
     return stored.select(*QUOTE_COLUMNS)
 
 
 QUOTES_INGEST_SQL = """SELECT * FROM (SELECT DISTINCT * FROM quotes) q
 WHERE close IS NOT NULL AND volume <> 0
-  AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND adj_close > 0 AND low <= high"""
+  AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND adj_close > 0 AND low <= high
+  AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(adj_close))"""
 
 
 def split_at(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
