@@ -16,7 +16,8 @@ CURRENT = """WITH cur AS (
 
 def test_weight_band_report_matches_numpy_least_squares(spark, sf001):
     cols, rows = duck_rows(CURRENT + """
-        SELECT collect_datetime, TRY_CAST(trim(step_count) AS BIGINT) AS steps, burn_calorie, eat_calorie, height, weight
+        SELECT collect_datetime, TRY_CAST(trim(step_count) AS BIGINT) AS steps, burn_calorie, eat_calorie,
+               CASE WHEN height < 3 THEN height * 100 ELSE height END AS height, weight
         FROM cur WHERE regexp_matches(trim(step_count), '^[+-]?[0-9]+$')
           AND burn_calorie IS NOT NULL AND NOT isnan(burn_calorie) AND eat_calorie IS NOT NULL AND NOT isnan(eat_calorie)
           AND height IS NOT NULL AND NOT isnan(height) AND weight IS NOT NULL AND NOT isnan(weight)""", sf001)
