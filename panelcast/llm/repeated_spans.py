@@ -162,16 +162,21 @@ def find_repeated_spans(texts: DataFrame) -> DataFrame:
                 .repartition("bucket").groupBy("bucket", "context")
                 .agg(F.min("holder").alias("holder"), F.max("holder").alias("latest")).withColumn("key", key)
                 .groupBy("bucket").applyInArrow(_sort_suffixes, "sorted binary, low long, high long, oldest long"))
+    # Each step is stored, so that its shuffle files are gone before the next one writes its own.
+    suffixes = stored(suffixes, "spans-suffixes", "zstd")
     older = (contexts.select("digest", "at", "holder", key.alias("key")).join(suffixes, F.col("key") == F.col("sorted")).filter("oldest < holder")
              .select(F.lower(F.hex("digest")).alias("within"), (F.col("at") + F.col("low")).alias("low"),
                      (F.col("at") + F.col("high")).alias("high")))
+    older = stored(older.groupBy("within").agg(F.collect_set(F.struct("low", "high")).alias("older")), "spans-older", "zstd")
     places = found.select("id", "doc_key", "start", F.length("region").alias("size"), "digest").join(
         regions.select(F.col("digest").alias("region_digest"), "holder"), F.col("digest") == F.col("region_digest"))
     whole = places.filter("doc_key > holder").select("id", F.col("start").alias("low"),
                                                      (F.col("start") + F.col("size")).alias("high"))
     parts = places.filter("doc_key = holder").join(older, F.col("digest") == F.col("within")).select(
-        "id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
-    return whole.unionByName(parts).groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+        "id", "start", F.explode("older").alias("span")).select(
+        "id", (F.col("start") + F.col("span.low")).alias("low"), (F.col("start") + F.col("span.high")).alias("high"))
+    spans = whole.unionByName(parts).groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    return stored(spans, "spans-found", "zstd")
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
