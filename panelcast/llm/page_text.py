@@ -1,17 +1,20 @@
 """Main text of HTML pages by line-block distribution.
 
-A page without its markup is a list of lines, one per block element. Lines of
-running text have a weight, their length; lines of menus, notices, adverts,
-forms and other page furniture have none. Summed over a sliding window of lines,
-the weights surge where an article starts and dive where it ends, and the text
-between the two is kept.
+A page without its markup is a list of lines, one per block element. Lines that
+the page itself marks as menus, notices, adverts, forms or other furniture are left
+out. Where a page names its article, the lines in it are the text. On other pages
+the distribution of text decides: summed over a sliding window of lines, text
+outside links surges where an article starts and dives to nothing in lists of
+links, and the lines between the two are kept.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,28 +37,57 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"consent|disqus|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|"
     r"related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_\d-])")
+# Comments, declarations and tags. Quotes delimit an attribute's value only right after its equals sign.
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+    r"|<(/?)([a-zA-Z][^\s/>]*)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=$|[\s=/])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
+# Lines in a window, and the characters outside links that make it a surge.
 WINDOW = 3
+SURGE = 80
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The lines of a page as (text, is furniture, lies in an article or main element)."""
-    lines, pieces, open_tags = [], [], []
-    furniture = article = at = 0
+class Line(NamedTuple):
+    text: str
+    weight: int  # characters outside links
+    in_article: bool
+
+
+def page_lines(page: str) -> list[Line]:
+    """The lines of a page, in page order, without those of page furniture."""
+    lines: list[Line] = []
+    pieces: list[str] = []
+    open_tags: list[tuple[str, bool, bool]] = []
+    opened: Counter[str] = Counter()
+    furniture = article = linked = at = 0
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        pieces.append(piece)
+        if opened["a"]:
+            linked += len("".join(html.unescape(piece).split()))
 
     def end_line() -> None:
-        text = " ".join(html.unescape("".join(pieces)).split())
+        nonlocal linked
+        words = html.unescape("".join(pieces)).split()
+        if words and not furniture:
+            lines.append(Line(" ".join(words), sum(map(len, words)) - linked, article > 0))
         pieces.clear()
-        if text:
-            lines.append((text, furniture > 0, article > 0))
+        linked = 0
+
+    def close_last() -> str:
+        nonlocal furniture, article
+        name, was_furniture, was_article = open_tags.pop()
+        opened[name] -= 1
+        furniture -= was_furniture
+        article -= was_article
+        return name
 
     while match := TAG.search(page, at):
-        pieces.append(page[at:match.start()])
+        add(page[at:match.start()])
         at = match.end()
         name = (match[2] or "").lower()
         if not name:
@@ -65,16 +97,12 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         elif name == "br":
             pieces.append(" ")
         if match[1]:
-            depth = next((n for n in range(len(open_tags) - 1, -1, -1) if open_tags[n][0] == name), None)
-            if depth is not None:
-                for _, was_furniture, was_article in open_tags[depth:]:
-                    furniture -= was_furniture
-                    article -= was_article
-                del open_tags[depth:]
+            if opened[name]:
+                while close_last() != name:
+                    pass
             continue
         if name in RAW:
-            close = re.compile(rf"</{name}\s*>|\Z", re.I).search(page, at)
-            at = close.end()
+            at = re.compile(rf"</{name}\s*>|\Z", re.I).search(page, at).end()
             continue
         if name in VOID or match[3].endswith("/"):
             continue
@@ -83,40 +111,46 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])).lower()
             marked = marked or bool(FURNITURE_NAMES.search(names) or HIDDEN.search(match[3]))
         if name == "p" and open_tags and open_tags[-1][0] == "p":
-            _, was_furniture, was_article = open_tags.pop()
-            furniture -= was_furniture
-            article -= was_article
+            close_last()
         inside = name in ("article", "main") and not furniture
         open_tags.append((name, marked, inside))
+        opened[name] += 1
         furniture += marked
         article += inside
-    pieces.append(page[at:])
+    add(page[at:])
     end_line()
     return lines
 
 
-def main_text(page: str | None, window: int = WINDOW) -> str:
-    """The article of an HTML page, its blocks joined by two line ends; empty if there is none.
+def between_surge_and_dive(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> list[Line]:
+    """Lines of all stretches in which some window of lines holds ``surge`` characters outside links.
 
-    Where a page names its article, lines elsewhere weigh nothing. Of several
-    stretches of text, those with at least a third of the longest one's
-    characters are kept, so no part of a long article is lost behind an advert.
+    A stretch ends where a whole window holds none. If no window of the page
+    reaches ``surge``, the fullest one counts. Lines of links are kept within a
+    stretch, but not at its ends.
     """
+    blocks = [sum(line.weight for line in lines[n:n + window]) for n in range(max(len(lines) - window + 1, 1))]
+    needed = max(min(surge, max(blocks)), 1)
+    kept: list[Line] = []
+    n = 0
+    while n < len(blocks):
+        start, peak = n, 0
+        while n < len(blocks) and blocks[n]:
+            peak = max(peak, blocks[n])
+            n += 1
+        if peak >= needed:
+            stretch = range(start, min(n + window - 1, len(lines)))
+            texts = [i for i in stretch if lines[i].weight]
+            kept += lines[texts[0]:texts[-1] + 1]
+        n += 1
+    return kept
+
+
+def main_text(page: str | None, window: int = WINDOW) -> str:
+    """The article of an HTML page, its blocks joined by two line ends; empty if there is none."""
     lines = page_lines(page or "")
-    named = any(inside and not furniture for _, furniture, inside in lines)
-    weights = [0 if furniture or named and not inside else len(text) for text, furniture, inside in lines]
-    stretches: list[list[int]] = []
-    surged = False
-    for n in range(len(lines)):
-        block = sum(weights[n:n + window])
-        if block and not surged:
-            stretches.append([])
-        surged = block > 0
-        if weights[n]:
-            stretches[-1].append(n)
-    sizes = [sum(weights[n] for n in stretch) for stretch in stretches]
-    kept = [n for stretch, size in zip(stretches, sizes) if named or 3 * size >= max(sizes) for n in stretch]
-    return "\n\n".join(lines[n][0] for n in kept)
+    article = [line for line in lines if line.in_article]
+    return "\n\n".join(line.text for line in article or between_surge_and_dive(lines, window))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -124,6 +158,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id, url and html; other columns are ignored. Missing and
     empty pages give an empty text, and pages cut short are read to their end.
+    Repeated rows and ids are extracted one by one.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

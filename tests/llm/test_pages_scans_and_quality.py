@@ -3,6 +3,7 @@
 import html
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -33,11 +34,29 @@ def test_page_text_of_stored_pages(spark):
      "<aside>See also</aside><form>Mail <input></form></main><section id=comments><p>First!</p></section>", "T\n\nBody"),
     ("<article><p>One</p><div class='comments'><p>Nice</p></div></article>", "One"),
     ("<div class=sidebar><p>Links</p></div>", ""),
+    ("<p data-x=it's>One</p><p title = 'a>b'>Two</p><p>Isn't it?</p>", "One\n\nTwo\n\nIsn't it?"),
+    ("<p>Short start.</p><nav><p>A<p>B<p>C<p>D</nav><p>" + "long " * 99 + "</p>", "Short start.\n\n" + ("long " * 99).strip()),
 ])
 def test_page_text_of_made_up_pages(page, text):
     assert page_text.main_text(page) == text
 
 
+def test_windows_find_the_article_of_pages_that_name_none():
+    story = ["Title"] + ["Some words of a made-up story. " * 5] * 2 + ["No.", "Yes.", "See ", "The end."]
+    links = "".join(f"<div><a href=/{n}>Topic number {n}</a></div>" for n in range(6))
+    page = f"<div>Welcome</div>{links}" + "".join(f"<p>{p}</p>" for p in story) + links + "<div>Since 1999</div>"
+    want = "\n\n".join(p.strip() for p in story)
+    assert page_text.main_text(page) == want
+    assert page_text.main_text(page, window=99) != want
+
+
+@pytest.mark.parametrize("part", ["<b>x</p>", "<div>x</b>", "<a href='", "<p a=b'>x", "<!-- x", "<x", "&amp", "<title>"])
+def test_long_broken_pages_take_seconds(part):
+    started = time.monotonic()
+    page_text.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 20
+
+
 def test_pages_with_missing_values(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>a", "y")],
                                   "page_id long, url string, html string, text string")
