@@ -10,6 +10,8 @@ over, and the rest are verified by a banded alignment.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -24,6 +26,10 @@ Q = 8
 TABLE_BITS = 22
 # Items are compared in blocks of about so many characters, so what executors receive stays bounded.
 BLOCK_CHARS = 1 << 24
+# Q-grams found more often than this in one item tell little about where it lies.
+REPEATS = 4
+# Shared q-grams and alignment cells handled at once, so that repetitive texts need no more memory than others.
+AT_ONCE = 1 << 20
 
 _NO_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 _KEPT = np.array([b not in _NO_WORD for b in range(256)])
@@ -39,27 +45,32 @@ def grams(letters: bytes) -> np.ndarray:
     return np.ndarray((max(len(letters) - Q + 1, 0),), "<u8", letters, 0, (1,)) if len(letters) >= Q else np.zeros(0, "<u8")
 
 
-def align(item: np.ndarray, text: np.ndarray, low: int, high: int, anywhere: bool = True) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into some stretch of ``text``, and where that stretch ends.
+def align(item: np.ndarray, texts: np.ndarray, first: np.ndarray, last: np.ndarray, low: int, high: int,
+          anywhere: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``texts``, the fewest edits that turn ``item`` into a stretch of it, and that stretch's end.
 
-    The alignment stays on diagonals ``low`` to ``high``. The stretch may end
-    anywhere; it starts anywhere too, or else with the text.
+    Only positions ``first`` to ``last`` of a row belong to its text. Alignments
+    stay on diagonals ``low`` to ``high``. The stretch may end anywhere; it starts
+    anywhere too, or else with the row.
     """
-    steps = np.arange(high - low + 1)
-    worst = len(item) + len(text)
-    padded = np.full(len(item) + len(steps) + max(0, -low) + max(0, high) + len(text), -1, np.int16)
+    steps = np.arange(high - low + 1, dtype=np.int32)
+    worst = np.int32(len(item) + texts.shape[1])
     shift = max(0, -low)
-    padded[shift:shift + len(text)] = text
+    padded = np.full((len(texts), shift + max(texts.shape[1], len(item) + high + 1)), -1, np.int16)
+    padded[:, shift:shift + texts.shape[1]] = texts
+    first, last = first[:, None], last[:, None]
     # row[k]: edits when the item's first i characters end at text position i + low + k.
-    row = np.where((steps + low >= 0) & (steps + low <= len(text)), 0 if anywhere else steps + low, worst)
+    ends = steps + low
+    row = np.where((ends >= first) & (ends <= last), 0 if anywhere else ends, worst)
     for i, character in enumerate(item):
         at = i + low + shift
-        row_next = row + (padded[at:at + len(steps)] != character)
-        row_next[:-1] = np.minimum(row_next[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(row_next - steps) + steps
-        row[(i + 1 + low + steps < 0) | (i + 1 + low + steps > len(text))] = worst
-    best = int(row.argmin())
-    return int(row[best]), len(item) + low + best
+        row_next = row + (padded[:, at:at + len(steps)] != character)
+        row_next[:, :-1] = np.minimum(row_next[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(row_next - steps, axis=1) + steps
+        ends = ends + 1
+        row[(ends < first) | (ends > last)] = worst
+    best = row.argmin(axis=1)
+    return row[np.arange(len(row)), best], len(item) + low + best
 
 
 class ItemIndex:
@@ -74,14 +85,23 @@ class ItemIndex:
         # However large the share, the budget leaves half of an item's q-grams to be found.
         self.edits = np.minimum(sizes * edit_share, (sizes - Q + 1) / (2 * Q)).astype(np.int64)
         self.bound = sizes - Q + 1 - Q * self.edits
-        self.fewest = int(self.bound.min()) if len(sizes) else 1
         self.longest = int((sizes + self.edits).max(initial=0))
         values = np.concatenate([grams(letters) for _, letters in squeezed] or [np.zeros(0, "<u8")])
         owner = np.repeat(np.arange(len(sizes)), np.maximum(sizes - Q + 1, 0))
         place = np.arange(len(values)) - np.repeat(np.cumsum(sizes - Q + 1) - (sizes - Q + 1), sizes - Q + 1)
         order = np.argsort(values, kind="stable")
-        self.owner, self.place = owner[order], place[order]
-        self.values, self.first, self.count = np.unique(values[order], return_index=True, return_counts=True)
+        values, owner, place = values[order], owner[order], place[order]
+        # An edit spoils at most Q of any chosen q-grams, so an item with enough rare ones is found by these alone.
+        starts = np.flatnonzero(np.r_[True, (np.diff(values) != 0) | (np.diff(owner) != 0)][:len(values)])
+        lengths = np.diff(np.r_[starts, len(values)])
+        rare = np.repeat(lengths, lengths) <= REPEATS
+        by_rare = np.bincount(owner[rare], minlength=len(sizes)) - Q * self.edits
+        enough = 2 * by_rare >= self.bound
+        self.bound = np.where(enough, by_rare, self.bound)
+        self.fewest = int(self.bound.min()) if len(sizes) else 1
+        used = rare | ~enough[owner]
+        values, self.owner, self.place = values[used], owner[used], place[used]
+        self.values, self.first, self.count = np.unique(values, return_index=True, return_counts=True)
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.slot(self.values)] = True
 
@@ -108,45 +128,73 @@ class ItemIndex:
         np.add.at(runs, np.flatnonzero(close) + self.fewest, -1)
         dense = np.cumsum(runs[:-1]) > 0
         at, known = at[dense], known[dense]
-        times = self.count[known]
-        entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owner, diagonal = self.owner[entry], np.repeat(at, times) - self.place[entry]
         # Bands of twice the budget that overlap by half: any alignment lies within one of them.
-        width = self.edits[owner] + 1
         lanes = len(letters) + 2 * self.longest
-        lane = owner * lanes + diagonal // width + self.longest
-        bands, shared = np.unique(np.concatenate([lane, lane - 1]), return_counts=True)
+        totals = np.cumsum(self.count[known])
+        cuts = np.searchsorted(totals, np.arange(AT_ONCE, totals[-1], AT_ONCE))
+        parts = [self._bands(*part, lanes) for part in zip(np.split(at, cuts), np.split(known, cuts))]
+        bands, part_of = np.unique(np.concatenate([bands for bands, _ in parts]), return_inverse=True)
+        shared = np.bincount(part_of, np.concatenate([counts for _, counts in parts]), len(bands))
+        bands = bands[shared >= self.bound[bands // lanes]]
+        owners = bands // lanes
         found = []
-        for band in bands[shared >= self.bound[bands // lanes]]:
-            item, band = int(band // lanes), int(band % lanes) - self.longest
-            budget = int(self.edits[item])
-            passage = self._verify(letters, self.letters[item], band * (budget + 1), budget)
-            if passage:
-                found.append((item, *passage))
+        for item in np.unique(owners).tolist():
+            width = int(self.edits[item]) + 1
+            diagonals = (bands[owners == item] % lanes - self.longest) * width
+            size = max(1, AT_ONCE // (4 * width + len(self.letters[item])))
+            for n in range(0, len(diagonals), size):
+                found += [(item, *passage) for passage in self._verify(letters, item, diagonals[n:n + size])]
         return self._in_text(text, found)
 
-    @staticmethod
-    def _verify(letters: bytes, item: np.ndarray, diagonal: int, budget: int) -> tuple[int, int, int] | None:
-        begin = max(0, diagonal - budget)
-        text = np.frombuffer(letters, np.uint8)[begin:max(begin, diagonal + len(item) + 4 * budget + 2)].astype(np.int16)
-        low, high = diagonal - budget - begin, diagonal + 3 * budget + 1 - begin
-        edits, end = align(item, text, low, high)
-        if edits > budget:
-            return None
-        _, length = align(item[::-1], text[:end][::-1], -budget, budget, anywhere=False) if edits else (0, len(item))
-        return begin + end - length, begin + end, edits
+    def _bands(self, at: np.ndarray, known: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bands with q-grams shared at text positions ``at``, and how many each has."""
+        times = self.count[known]
+        entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        owner, diagonal = self.owner[entry], np.repeat(at, times) - self.place[entry]
+        lane = owner * lanes + diagonal // (self.edits[owner] + 1) + self.longest
+        return np.unique(np.concatenate([lane, lane - 1]), return_counts=True)
+
+    def _verify(self, letters: bytes, number: int, diagonals: np.ndarray) -> list[tuple[int, int, int]]:
+        """Passages (start, end, edits) of one item that lie in the bands from ``diagonals`` on."""
+        item, budget = self.letters[number], int(self.edits[number])
+        text = np.frombuffer(letters, np.uint8)
+
+        def windows(begin: np.ndarray, width: int, step: int = 1) -> np.ndarray:
+            places = begin[:, None] + step * np.arange(width)
+            return np.where((places >= 0) & (places < len(text)), text[places.clip(0, len(text) - 1)].astype(np.int16), -1)
+
+        begin = diagonals - budget
+        width = len(item) + 4 * budget + 2
+        edits, length = align(item, windows(begin, width), np.maximum(-begin, 0), np.minimum(width, len(text) - begin),
+                              0, 4 * budget + 1)
+        within = edits <= budget
+        begin, edits, end = begin[within], edits[within], (begin + length)[within]
+        if len(end) and edits.any():
+            # Aligned backwards from its end, a passage shows where it starts.
+            room = end - np.maximum(begin, 0)
+            _, back = align(item[::-1], windows(end - 1, len(item) + budget, -1), np.zeros_like(room), room,
+                            -budget, budget, anywhere=False)
+            length = np.where(edits > 0, back, len(item))
+        else:
+            length = np.full(len(end), len(item))
+        return list(zip((end - length).tolist(), end.tolist(), edits.tolist()))
 
     def _in_text(self, text: str, found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
         passages: list[tuple[int, int, int, int]] = []
+        taken: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item, start, end, edits in sorted(found, key=lambda x: (x[0], x[3], x[1])):
-            if not any(item == other and start < b and a < end for other, a, b, _ in passages):
+            spans = taken[item]
+            after = bisect_left(spans, (start, end))
+            if (after == 0 or spans[after - 1][1] <= start) and (after == len(spans) or end <= spans[after][0]):
+                spans.insert(after, (start, end))
                 passages.append((item, start, end, edits))
         if not passages:
             return []
         data = text.encode()
         places = np.flatnonzero(_KEPT[np.frombuffer(data, np.uint8)])
-        characters = lambda until: len(data[:until].decode(errors="ignore"))
-        return [(self.ids[item], characters(places[start]), characters(places[end - 1] + 1), edits)
+        # Characters that begin before each byte; bytes 128 to 191 continue a character.
+        characters = np.r_[0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)]
+        return [(self.ids[item], int(characters[places[start]]), int(characters[places[end - 1] + 1]), edits)
                 for item, start, end, edits in sorted(passages, key=lambda x: (x[1], x[0]))]
 
 

@@ -2,14 +2,15 @@
 
 A text is reduced to its words in lower case, joined by single spaces, so that
 punctuation and line ends cannot hide a statement. Each rule is a regular
-expression with a label, a priority and keywords. A rule runs only on texts that
-contain one of its keywords. Where matches overlap, one that lies within a match of
-the same or a higher priority is dropped.
+expression with a label, a priority and gate words, one of which every match
+contains; it runs only on texts with such a word. A match that lies within a match
+of higher priority, or within a longer one of the same priority, is dropped.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -18,102 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.license_rules import SIGNATURES, VERSION
 from panelcast.llm.tables import id_and_text, read_table
 
 # Phrases that count wherever their words stand consecutively, and their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licences by family: label, keywords of which every spelling contains one, and the spellings as a pattern.
-FAMILIES = [
-    ("apache", "apache", r"apache(?: software)?(?: license| licence)?"),
-    ("mit", "mit", r"mit(?: x11)?"),
-    ("expat", "expat", r"expat"),
-    ("x11", "x11", r"x11"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
-    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("bsd-0-clause", "bsd", r"(?:0bsd|bsd zero clause|zero clause bsd)"),
-    ("bsd", "bsd", r"bsd"),
-    ("isc", "isc", r"isc"),
-    ("agpl", "agpl|affero", r"(?:agpl|(?:gnu )?affero general public license|(?:gnu )?affero gpl)"),
-    ("lgpl", "lgpl|lesser|library", r"(?:lgpl|(?:gnu )?(?:lesser|library) general public license|(?:gnu )?lesser gpl)"),
-    ("gpl", "gpl|general public", r"(?:(?:gnu )?gpl|(?:gnu )?general public license)"),
-    ("gfdl", "gfdl|free documentation", r"(?:gfdl|(?:gnu )?free documentation license)"),
-    ("mpl", "mpl|mozilla", r"(?:mpl|mozilla public license)"),
-    ("epl", "epl|eclipse", r"(?:epl|eclipse public license)"),
-    ("edl", "edl|eclipse", r"(?:edl|eclipse distribution license)"),
-    ("cddl", "cddl|common development", r"(?:cddl|common development and distribution license)"),
-    ("cpl", "cpl|common public", r"(?:cpl|common public license)"),
-    ("eupl", "eupl|european union", r"(?:eupl|european union public licen[cs]e)"),
-    ("osl", "osl|open software", r"(?:osl|open software license)"),
-    ("afl", "afl|academic free", r"(?:afl|academic free license)"),
-    ("artistic", "artistic", r"artistic"),
-    ("ms-pl", "ms pl|microsoft", r"(?:ms pl|microsoft public license)"),
-    ("ms-rl", "ms rl|microsoft", r"(?:ms rl|microsoft reciprocal license)"),
-    ("bsl", "boost", r"boost(?: software)?"),
-    ("zlib", "zlib", r"zlib(?: libpng)?"),
-    ("libpng", "libpng", r"libpng"),
-    ("openssl", "openssl", r"openssl"),
-    ("psf", "psf|python", r"(?:psf|python software foundation)"),
-    ("php", "php", r"php"),
-    ("ruby", "ruby", r"ruby"),
-    ("perl", "perl", r"perl"),
-    ("postgresql", "postgresql", r"postgresql"),
-    ("unlicense", "unlicense", r"unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("beerware", "beer", r"beer ?ware"),
-    ("ofl", "ofl|open font", r"(?:ofl|(?:sil )?open font license)"),
-    ("odbl", "odbl|open database", r"(?:odbl|open database license|odc odbl)"),
-    ("odc-by", "odc", r"odc (?:by|attribution)"),
-    ("pddl", "pddl|public domain", r"(?:pddl|public domain dedication and license)"),
-    ("lppl", "lppl|latex", r"(?:lppl|latex project public license)"),
-    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa"),
-    ("w3c", "w3c", r"w3c(?: software)?"),
-    ("upl", "upl|universal permissive", r"(?:upl|universal permissive license)"),
-    ("busl", "busl|business source", r"(?:busl|business source license)"),
-    ("sspl", "sspl|server side", r"(?:sspl|server side public license)"),
-    ("elastic", "elastic", r"elastic"),
-    ("openrail", "rail", r"(?:bigscience |creativeml )?open ?rail(?: m)?"),
-    ("llama", "llama", r"llama(?: \d)*(?: community)?"),
-]
-
-# How a text applies a licence to itself: priority, and a pattern around the name.
-FORMS = [
-    (30, r"(?:licensed|released|distributed|available|published|provided|covered|redistributed) (?:\w+ ){{0,3}}?"
-             r"under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?(?: version| v)?(?: v?\d+(?: \d+)*)?"
-             r"(?: or (?:any )?later(?: version)?)?"),
-    (40, r"spdx licen[cs]e identifier {name}(?: \d+(?: \d+)*)?(?: (?:only|or later))?"),
-    (20, r"{name} licen[cs]e(?: agreement)?(?: version| v)?(?: v?\d+(?: \d+)*)?"),
-    (20, r"(?:subject to|governed by|see|under) (?:the )?(?:terms of (?:the )?)?{name} licen[cs]e"),
-]
-
-# Creative Commons licences: label and the words after "cc" or "creative commons".
-CREATIVE_COMMONS = [
-    ("cc-by-nc-nd", r"(?:by nc nd|attribution non ?commercial no ?deriv\w*)"),
-    ("cc-by-nc-sa", r"(?:by nc sa|attribution non ?commercial share ?alike)"),
-    ("cc-by-nc", r"(?:by nc|attribution non ?commercial)"),
-    ("cc-by-nd", r"(?:by nd|attribution no ?deriv\w*)"),
-    ("cc-by-sa", r"(?:by sa|attribution share ?alike)"),
-    ("cc-by", r"(?:by|attribution)"),
-    ("cc0", r"(?:0|zero)"),
-]
-
-# Statements without a licence name: label, priority, keyword and pattern.
-STATEMENTS = [
-    ("cc0", 40, "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("public-domain", 30, "public domain", r"(?:in|into|to|dedicated to|released into) the public domain"),
-    ("public-domain", 10, "public domain", r"public domain"),
-    ("mit", 30, "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", 30, "permission", r"permission to use copy modify and or distribute this software for any purpose"),
-    ("bsd", 30, "redistribution", r"redistribution and use in source and binary forms with or without modification"),
-    ("gpl", 30, "free software", r"free software you can redistribute it and or modify it under the terms of the gnu"),
-    ("no-redistribution", 20, "without", r"(?:may not be|no part of this \w+ may be) (?:reproduced|copied|distributed|"
-                                         r"republished)(?: \w+){0,12}? without(?: \w+){0,4}? (?:permission|consent)"),
-    ("proprietary", 20, "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
-    ("copyright", 10, "copyright", r"copyright (?:c )?(?:\d{4}(?: \d{4})?|by)"),
-    ("copyright", 10, "copyrighted", r"copyrighted (?:material|work)s?"),
-]
-
 # Bytes outside words become spaces and A-Z becomes a-z; bytes of longer characters belong to words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else 32
                     for b in range(256))
@@ -123,26 +34,27 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isdigit
 class Rule:
     label: str
     priority: int
-    keywords: tuple[str, ...]
+    gates: frozenset[str]
     pattern: re.Pattern
 
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All rules, the highest priority first; rules of one priority keep the order of their tables."""
-    made = [(label, priority, keyword, form.format(name=name))
-            for label, keyword, name in FAMILIES for priority, form in FORMS]
-    made += [(label, 35 - n, "cc|creative commons", rf"(?:cc|creative commons) {words}(?: \d(?: \d)?)?"
-                                                     rf"(?: international| unported| generic)?(?: licen[cs]e)?")
-             for n, (label, words) in enumerate(CREATIVE_COMMONS)]
-    made = sorted(made + STATEMENTS, key=lambda rule: -rule[1])
-    return tuple(Rule(label, priority, tuple(keywords.split("|")), re.compile(rf"(?<![^ ]){pattern}(?![^ ])"))
-                 for label, priority, keywords, pattern in made)
+    """All rules, the highest priority first; rules of one priority keep the order of their table."""
+    made, label = [], ""
+    for line in SIGNATURES.strip().splitlines():
+        if line.startswith("["):
+            label = line.strip("[]")
+            continue
+        priority, gates, pattern = line.split(None, 2)
+        made.append(Rule(label, int(priority), frozenset(gates.split(",")),
+                         re.compile(rf"(?<![^ ]){pattern.replace('VERSION', VERSION)}(?![^ ])")))
+    return tuple(sorted(made, key=lambda rule: -rule.priority))
 
 
-# Every rule needs one of these, so most texts are passed over at once.
-GATES = ("licen", "copyright", "public domain", "permission", "redistribution", "free software", "spdx", "cc0",
-         "creative commons", "cc by", "without", "confidential", " under ")
+@cache
+def gate_words() -> frozenset[str]:
+    return frozenset().union(*(rule.gates for rule in rules()))
 
 
 def words_of(text: str) -> str:
@@ -152,15 +64,25 @@ def words_of(text: str) -> str:
 
 def detections(words: str) -> list[tuple[int, int, str, int]]:
     """Matches in ``words`` as (start, end, label, priority), without those inside a stronger match."""
-    found: list[tuple[int, int, str, int]] = []
-    if not any(gate in words for gate in GATES):
-        return found
-    for rule in rules():
-        if any(keyword in words for keyword in rule.keywords):
-            for match in rule.pattern.finditer(words):
-                start, end = match.span()
-                if not any(a <= start and end <= b for a, b, _, _ in found):
-                    found.append((start, end, rule.label, rule.priority))
+    words = words.replace("licence", "license")
+    gates = gate_words().intersection(words.split(" "))
+    matches = [(*match.span(), rule.label, rule.priority)
+               for rule in rules() if not gates.isdisjoint(rule.gates) for match in rule.pattern.finditer(words)]
+    matches.sort(key=lambda match: (-match[3], match[0] - match[1]))
+    found = []
+    # Matches kept so far that lie in no other: both starts and ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
+    for match in matches:
+        start, end = match[:2]
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        found.append(match)
+        first = at - (at > 0 and starts[at - 1] == start)
+        last = bisect_right(ends, end)
+        starts[first:max(first, last)] = [start]
+        ends[first:max(first, last)] = [end]
     return found
 
 
@@ -172,6 +94,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     base_labels and labels (both distinct and sorted; labels include the base
     ones), score (0 to 1, how explicit the strongest statement is) and statements
     (label and matched words). Empty and missing texts have no words and no labels.
+    Repeated rows and ids are scanned one by one.
     """
     phrases = [(label, re.compile(rf"(?<![^ ]){phrase}(?![^ ])")) for phrase, label in BASE_PHRASES.items()]
 

@@ -7,6 +7,8 @@ import time
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -82,11 +84,45 @@ def test_license_words_and_base_phrases(documents):
     ("Released under the MIT License.", ["mit"]), ("SPDX-License-Identifier: Apache-2.0", ["apache"]),
     ("licensed under the GNU Lesser General Public License v2.1", ["lgpl"]), ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
     ("We met under the bridge; he had no license to drive.", []), ("", []),
+    ("CC Attribution 4.0", ["cc-by"]), ("CC Attribution 4.0, driver license", ["cc-by"]), ("Apache-2.0", ["apache"]),
+    ("It is MIT licensed.", ["mit"]), ("GPLv3 licensed", ["gpl"]), ("the MIT Licence", ["mit"]),
+    ("you can redistribute it under the terms of the GNU Affero General Public License, version 3", ["agpl"]),
 ])
 def test_stronger_rules_suppress_what_lies_within(text, labels):
     assert sorted({label for _, _, label, _ in license_scan.detections(license_scan.words_of(text))}) == labels
 
 
+def test_no_gate_hides_a_rule_and_nested_matches_go():
+    # Made-up texts: signature words in random order, so that rules match and overlap in many ways.
+    rng = np.random.default_rng(5)
+    parts = ["apache 2 0", "the apache license", "licensed under", "under the", "gnu", "gpl", "lesser", "general public license",
+             "version 3", "cc", "by nc", "attribution", "noncommercial", "cc by", "bsd", "3 clause", "license", "public domain",
+             "released into", "the", "mit", "licensed", "all rights reserved", "copyright 2020", "mozilla public license"]
+    for _ in range(300):
+        words = " ".join(rng.choice(parts, 30))
+        every = [(*m.span(), r.label, r.priority) for r in license_scan.rules() for m in r.pattern.finditer(words)]
+        kept = []
+        for match in sorted(every, key=lambda m: (-m[3], m[0] - m[1])):
+            if not any(a <= match[0] and match[1] <= b for a, b, _, _ in kept):
+                kept.append(match)
+        assert license_scan.detections(words) == kept
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.data())
+def test_every_match_contains_a_gate_word(data):
+    rule = data.draw(st.sampled_from(license_scan.rules()))
+    core = rule.pattern.pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])")
+    match = data.draw(st.from_regex(re.compile(core, re.ASCII), fullmatch=True))
+    assert not rule.gates.isdisjoint(match.split(" "))
+
+
+def test_long_license_lists_take_seconds():
+    started = time.monotonic()
+    found = license_scan.detections(license_scan.words_of("See the MIT License. " * 80_000))
+    assert len(found) == 80_000 and time.monotonic() - started < 20
+
+
 def test_rules_are_many_and_gated():
     assert len(license_scan.rules()) > 200
     priorities = [rule.priority for rule in license_scan.rules()]
@@ -132,6 +168,16 @@ def test_edited_passages_are_found_where_they_lie():
         assert edits <= index.edits[0]
 
 
+@pytest.mark.parametrize("item", ["0" * 300 + "".join(f"{n}x" for n in range(90)), "the answer is " + "0" * 300, "0" * 300])
+def test_long_runs_of_one_character_take_seconds(item):
+    index = benchmark_leaks.ItemIndex([(1, item)], 0.05)
+    started = time.monotonic()
+    runs = index.find("0" * 200_000)
+    assert time.monotonic() - started < 20
+    assert bool(runs) == (index.edits[0] >= len(benchmark_leaks.squeeze(item)) - 300)
+    assert (1, 0) in [passage[::3] for passage in index.find("0" * 5000 + "! " + item + ". And more.")]
+
+
 def test_no_items_and_no_texts(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, "some passage of a made-up benchmark")], "item_id long, text string")
     assert benchmark_leaks.find_benchmark_leaks(odd_documents, items.limit(0)).count() == 0
