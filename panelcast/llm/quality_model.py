@@ -7,8 +7,10 @@ classification risk can be written without any trusted negatives:
     prior * E_pos[loss(+)] + max(0, E_unl[loss(-)] - prior * E_pos[loss(-)])
 
 The second term estimates the risk on bad texts. It can't be negative in truth,
-so when it falls below zero the fit steps back instead of overfitting. Features
-describe the shape of a text (characters, repetition, lengths), not its topic.
+so when it falls below zero the fit steps back instead of overfitting. The prior is
+estimated from the same two sides: among the texts that score highest, nearly all
+unlabelled ones are good, so their share there, held against that of the positives,
+gives the share of good texts overall. Features describe the shape of a text (characters, repetition, lengths), not its topic.
 """
 
 from __future__ import annotations
@@ -72,14 +74,17 @@ class QualityModel:
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = 400,
                             rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk of a linear model with logistic loss by full-batch descent."""
+    """Minimise the non-negative risk of a linear model with logistic loss by full-batch descent.
+
+    The weights are the mean of the second half of all steps, as the last ones may lie on a step back.
+    """
     everything = unlabelled if len(unlabelled) else np.zeros((1, FEATURES), np.float32)
     model = QualityModel(everything.mean(0), everything.std(0) + 1e-2, None)
     if not len(positive):
         return model
     pos, unl = (np.hstack([model.standardised(x), np.ones((len(x), 1), np.float32)]) for x in (positive, unlabelled))
     w = np.zeros(pos.shape[1], np.float32)
-    first, second = np.zeros_like(w), np.zeros_like(w)
+    first, second, late = np.zeros_like(w), np.zeros_like(w), np.zeros_like(w)
     for step in range(1, epochs + 1):
         at_pos, at_unl = np.clip(pos @ w, -30, 30), np.clip(unl @ w, -30, 30)
         p_pos, p_unl = 1 / (1 + np.exp(-at_pos)), 1 / (1 + np.exp(-at_unl))
@@ -90,36 +95,67 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    model.weights, model.bias = w[:-1], float(w[-1])
+        if step > epochs // 2:
+            late += w / (epochs - epochs // 2)
+    model.weights, model.bias = late[:-1], float(late[-1])
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among unlabelled rows, by their scores: the least ratio of tail shares that is well measured."""
+    if not len(positive) or not len(unlabelled):
+        return 1.0
+    cuts = np.unique(positive)
+    of_positive = 1 - np.searchsorted(np.sort(positive), cuts) / len(positive)
+    of_unlabelled = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
+    ratio = of_unlabelled / of_positive
+    # One standard error of the ratio is added, so that no chance dip among few rows is taken for the least.
+    spread = (1 - of_positive) / of_positive / len(positive)
+    spread += (1 - of_unlabelled) / np.maximum(of_unlabelled, 1 / len(unlabelled)) / len(unlabelled)
+    return float(min(ratio[np.argmin(ratio * (1 + np.sqrt(spread)) + 1 / len(unlabelled))], 1.0))
+
+
+def fit_with_estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    """Each half of the rows is scored by a first model of the other half, to estimate the prior of the final fit."""
+    halves = [(positive[n::2], unlabelled[n::2]) for n in (0, 1)]
+    scores = [[first.scores(rows) for rows in scored]
+              for first, scored in ((fit_positive_unlabelled(*halves[0], prior=0.5), halves[1]),
+                                    (fit_positive_unlabelled(*halves[1], prior=0.5), halves[0]))]
+    prior = estimate_prior(*(np.concatenate(side) for side in zip(*scores)))
+    return fit_positive_unlabelled(positive, unlabelled, prior)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for testing: a fixed quarter of all ids."""
     return F.coalesce(F.crc32(doc_id.cast("long").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> QualityModel:
-    """Learn from at most ``sample_rows`` labelled documents that are not held out.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> QualityModel:
+    """Learn from at most ``sample_rows`` trusted texts and as many unlabelled ones, none of them held out.
 
-    Rows with ``quality`` 1 are the trusted positives. The unlabelled side is the
-    whole sample with its labels hidden, and the prior is the share of good rows
-    among all usable labels. Labels that are missing or belong to no document are ignored.
+    Documents with ``quality`` 1 are trusted; other labels are never read. The
+    unlabelled side is drawn from all documents by a hash of their ids. Labels
+    that are missing or belong to no document are ignored. Repeated labels and
+    ids count as often as they occur.
     """
-    usable = (labels.select(F.col("doc_id").cast("long").alias("label_id"), F.col("quality").cast("int").alias("good"))
-              .filter("label_id is not null and good is not null").filter(~is_held_out(F.col("label_id"))))
-    prior = usable.agg(F.avg("good")).first()[0] or 0.0
-    sample = usable.orderBy(F.xxhash64("label_id"), "good").limit(sample_rows)
+
+    def drawn(ids: DataFrame, good: int) -> DataFrame:
+        ids = ids.select(F.col("doc_id").cast("long").alias("drawn_id")).filter("drawn_id is not null")
+        return (ids.filter(~is_held_out(F.col("drawn_id"))).orderBy(F.xxhash64("drawn_id")).limit(sample_rows)
+                .withColumn("good", F.lit(good)))
+
+    sample = drawn(labels.filter(F.col("quality").cast("int") == 1), 1).unionByName(drawn(docs, 0))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(rows, pa.binary())], ["good", "features"])
 
-    rows = (id_and_text(docs).join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
+    rows = (id_and_text(docs).join(F.broadcast(sample), F.col("doc_id") == F.col("drawn_id"))
             .select("good", "text").mapInArrow(features, "good int, features binary").toArrow())
     values = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
-    return fit_positive_unlabelled(values[rows.column("good").to_numpy() == 1], values, prior)
+    good = rows.column("good").to_numpy() == 1
+    return fit_with_estimated_prior(values[good], values[~good])
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -196,6 +196,22 @@ def test_quality_of_held_out_documents(spark, stored_documents):
     assert (good >= 0.7).mean() > 0.97 and (bad < 0.7).mean() > 0.9
 
 
+@pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
+def test_prior_is_estimated_without_labels_of_bad_texts(prior):
+    # Made-up scores: good texts around 1, bad ones around -2.
+    rng = np.random.default_rng(7)
+    good = rng.random(6000) < prior
+    estimate = quality_model.estimate_prior(rng.normal(1, 1, 4000), np.where(good, rng.normal(1, 1, 6000), rng.normal(-2, 1, 6000)))
+    assert abs(estimate - prior) < 0.05
+
+
+def test_labels_of_bad_texts_change_nothing(spark, stored_documents):
+    labels = spark.read.parquet(os.path.join(data_dir("sf0.01"), "labels.parquet"))
+    every, good = (quality_model.fit_quality_model(stored_documents, rows) for rows in (labels, labels.filter("quality = 1")))
+    np.testing.assert_allclose(every.weights, good.weights, atol=1e-3)
+    assert abs(every.bias - good.bias) < 1e-3
+
+
 def test_quality_without_labels_keeps_everything(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     model = quality_model.fit_quality_model(odd_documents, labels)
