@@ -108,11 +108,10 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts = np.unique(positive)
     of_positive = 1 - np.searchsorted(np.sort(positive), cuts) / len(positive)
     of_unlabelled = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
-    ratio = of_unlabelled / of_positive
-    # One standard error of the ratio is added, so that no chance dip among few rows is taken for the least.
-    spread = (1 - of_positive) / of_positive / len(positive)
-    spread += (1 - of_unlabelled) / np.maximum(of_unlabelled, 1 / len(unlabelled)) / len(unlabelled)
-    return float(min(ratio[np.argmin(ratio * (1 + np.sqrt(spread)) + 1 / len(unlabelled))], 1.0))
+    # How far the tail shares may be off, by Hoeffding's inequality; it keeps chance dips among few rows from being chosen.
+    slack = np.sqrt(np.log(40) / 2 / len(positive)) + np.sqrt(np.log(40) / 2 / len(unlabelled))
+    best = np.argmin((of_unlabelled + slack) / of_positive)
+    return float(min(of_unlabelled[best] / of_positive[best], 1.0))
 
 
 def fit_with_estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
