@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from panelcast.models import layers as L
+from panelcast.models import zoo
 from panelcast.models.network import Network, Optimizer, loss_and_grad
-from panelcast.models.training import FitSpec, fit_distributed, predict
+from panelcast.models.training import FitSpec, fit_distributed, fit_local, local_epochs, predict, shard_count
 
 NETS = {
     "dense_bn_swish": (lambda: [L.Dense(5, "swish"), L.BatchNorm(), L.Activation("tanh"), L.Dense(2)], (4,), "mse"),
@@ -98,6 +99,46 @@ def test_full_batch_fit_does_not_depend_on_shards(spark):
             np.testing.assert_allclose(many.params[g][k], v, rtol=1e-7, atol=1e-12)
 
 
+@pytest.mark.parametrize("net, rows", [(zoo.tanh_binary(3), 200_000), (zoo.recurrent_dense_head(1, 5, 2, 1), 190_000)])
+def test_long_passes_of_full_batch_fits_are_shared_by_tasks(net, rows):
+    spec = FitSpec(net, "mse", epochs=300)
+    assert shard_count(spec, {0: rows}) >= 12
+    assert shard_count(spec, {0: 1000}) == 1
+
+
+def test_models_trained_together_equal_models_trained_alone():
+    # Made-up sequences for three models.
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(3, 20, 8)), rng.normal(size=(3, 20, 1))
+    net = Network([L.Recurrent(3, bidirectional=True), L.Recurrent(2, "rnn"), L.Flatten(), L.Dense(1, "tanh")], (4, 2))
+    spec = FitSpec(net, "mse", Optimizer("adam", 0.01), epochs=6)
+    alone = [fit_local(spec, x[m], y[m]) for m in range(3)]
+    start = net.init(0)
+    models = np.repeat(np.concatenate([start[k].reshape(1, -1) for k in net.order], axis=1), 3, axis=0)
+    state = spec.optimizer.init_state({"": models})
+    sums = local_epochs(spec, models, state, x, y, 6, rng)
+    together = net.tensors(models)
+    for m, (params, losses) in enumerate(alone):
+        np.testing.assert_allclose(sums[:, m] / 20, losses, rtol=1e-9)
+        for k, v in params.items():
+            np.testing.assert_allclose(together[k][m], v, rtol=1e-7, atol=1e-12)
+
+
+def test_last_position_of_a_two_way_cell_needs_one_step_back():
+    # Made-up sequences.
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(6, 5, 2)), rng.normal(size=(6, 1))
+    whole, last = (Network([L.Recurrent(3, "lstm", True, last=only), L.LastStep(), L.Dense(1)], (5, 2)) for only in (False, True))
+    params = whole.init(3)
+    results = []
+    for net in (whole, last):
+        out, caches, _ = net.forward(params, x, train=True)
+        results.append({"out": out, **net.backward(params, caches, loss_and_grad("mse", out, y)[1])})
+    assert results[0].keys() == results[1].keys()
+    for k, v in results[0].items():
+        np.testing.assert_allclose(results[1][k], v, rtol=1e-9, atol=1e-14)
+
+
 def test_grouped_fit_learns_each_group(spark):
     # Made-up rows: two groups with opposite planted slopes.
     rng = np.random.default_rng(1)
