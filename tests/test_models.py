@@ -116,7 +116,7 @@ def test_models_trained_together_equal_models_trained_alone():
     start = net.init(0)
     models = np.repeat(np.concatenate([start[k].reshape(1, -1) for k in net.order], axis=1), 3, axis=0)
     state = spec.optimizer.init_state({"": models})
-    sums = local_epochs(spec, models, state, x, y, 6, rng)
+    sums = local_epochs(spec, models, state, x, y, 6, [rng] * 3)
     together = net.tensors(models)
     for m, (params, losses) in enumerate(alone):
         np.testing.assert_allclose(sums[:, m] / 20, losses, rtol=1e-9)
