@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 # A task sorts so many fingerprints, or the fingerprints of so many rows, at a time.
-CHUNK_PRINTS, CHUNK_ROWS = 2_000_000, 1 << 16
+CHUNK_PRINTS, CHUNK_ROWS = 1_000_000, 1 << 16
+# Rows whose contents a task takes out of an Arrow batch at a time.
+ROWS_AT_ONCE = 1000
 # Characters whose fingerprints may meet in one group.
 BUCKET_CHARS = 24_000_000
 
@@ -27,6 +29,7 @@ def _chunk(base: int, ids: list[str], notes: list[str | None], prints: list[np.n
     """Fingerprints of some rows by bucket, and those already repeated among these rows."""
     sizes = np.array([len(p) for p in prints], np.int64)
     values, row = np.concatenate(prints), np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
+    prints.clear()
     order = np.argsort(values)
     values, row = values[order], row[order]
     same = values[1:] == values[:-1]
@@ -75,12 +78,13 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["row_key", "id", "note", "sent", "prints"])
 
 
-def repeated_fingerprints(rows: DataFrame, chars: int, maker: Callable[[], Callable[[object], tuple[np.ndarray, str | None]]]) -> DataFrame:
+def repeated_fingerprints(rows: DataFrame, chars: int,
+                          maker: Callable[[], Callable[[list], Iterable[tuple[np.ndarray, str | None]]]]) -> DataFrame:
     """Fingerprints of each row that other rows have too: row_key, id, note, sent and prints.
 
     ``rows`` has the columns id (string) and content, with ``chars`` characters
-    in all. ``maker`` gives each task a function from content to distinct 64-bit
-    fingerprints and a note to pass on. The result has several rows for one input
+    in all. ``maker`` gives each task a function that finds, for each of several contents,
+    its distinct 64-bit fingerprints and a note to pass on. The result has several rows for one input
     row, with the same ``row_key``: one holds its id, its note and the number of
     its fingerprints, and each may hold some of its repeated ones as 32-bit
     integers. None is missed; a few may be
@@ -93,16 +97,17 @@ def repeated_fingerprints(rows: DataFrame, chars: int, maker: Callable[[], Calla
         make, base = maker(), TaskContext.get().partitionId() << 40
         ids, notes, prints, held = [], [], [], 0
         for batch in batches:
-            for name, content in zip(batch.column("id").to_pylist(), batch.column("content").to_pylist()):
-                made, note = make(content)
-                ids.append(name)
-                notes.append(note)
-                prints.append(made)
-                held += len(made)
-                if held >= CHUNK_PRINTS or len(ids) == CHUNK_ROWS:
-                    yield _chunk(base, ids, notes, prints, buckets)
-                    base += len(ids)
-                    ids, notes, prints, held = [], [], [], 0
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                for name, (made, note) in zip(part.column("id").to_pylist(), make(part.column("content").to_pylist())):
+                    ids.append(name)
+                    notes.append(note)
+                    prints.append(made)
+                    held += len(made)
+                    if held >= CHUNK_PRINTS or len(ids) == CHUNK_ROWS:
+                        yield _chunk(base, ids, notes, prints, buckets)
+                        base += len(ids)
+                        ids, notes, prints, held = [], [], [], 0
         if ids:
             yield _chunk(base, ids, notes, prints, buckets)
 

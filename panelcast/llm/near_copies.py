@@ -87,10 +87,11 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     def maker():
         shingler = Shingler(words)
 
-        def half(text: str) -> tuple[np.ndarray, str]:
-            shingles = shingler.shingles(text)
-            digest = blake2b(shingles.tobytes(), digest_size=16).hexdigest()
-            return shingles[(shingles >> np.uint64(31)) & np.uint64(1) == 0], f"{digest} {len(shingles)}"
+        def half(texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
+            for text in texts:
+                shingles = shingler.shingles(text)
+                digest = blake2b(shingles.tobytes(), digest_size=16).hexdigest()
+                yield shingles[(shingles >> np.uint64(31)) & np.uint64(1) == 0], f"{digest} {len(shingles)}"
 
         return half
 

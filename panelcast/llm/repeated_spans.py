@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.fingerprints import repeated_fingerprints, short
+from panelcast.llm.fingerprints import ROWS_AT_ONCE, repeated_fingerprints, short
 from panelcast.llm.suffix_names import LENGTH, PADDING, least_among_equals
 from panelcast.llm.tables import read_table, stored
 
 GRAM = 28
 GRAMS = LENGTH - GRAM + 1
-# Longer texts are searched piece by piece; positions must fit into 24 bits.
-PIECE = 1 << 20
+# Texts are searched in pieces whose arrays stay in the processor's cache; positions must fit into 24 bits.
+PIECE = 1 << 16
 CONTEXTS_PER_BUCKET = 200_000
 # Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
@@ -64,8 +64,30 @@ def anchors(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(first), np.concatenate(last), np.concatenate(hashes)
 
 
-def _anchor_prints(content: str | bytes) -> tuple[np.ndarray, None]:
-    return np.unique(anchors(content.encode() if isinstance(content, str) else content)[2]), None
+def anchors_of_all(contents: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The same for several texts: number of the text, first window, last window and hash of every run.
+
+    The texts are searched as one, without the windows that reach from one into the next.
+    """
+    ends = np.cumsum([len(c) for c in contents], dtype=np.int64)
+    first, last, hashes = anchors(b"".join(contents))
+    owner = np.searchsorted(ends, last, side="right")
+    starts = np.concatenate([[0], ends[:-1]])[owner]
+    first, last = np.maximum(first, starts), np.minimum(last, ends[owner] - LENGTH)
+    inside = first <= last
+    return owner[inside], (first - starts)[inside], (last - starts)[inside], hashes[inside]
+
+
+def _anchor_prints(contents: list[str | bytes]) -> Iterator[tuple[np.ndarray, None]]:
+    owner, _, _, hashes = anchors_of_all([c.encode() if isinstance(c, str) else c for c in contents])
+    order = np.argsort(hashes)
+    order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    bounds = np.searchsorted(owner[new], np.arange(len(contents) + 1))
+    hashes = hashes[new]
+    return ((hashes[a:b], None) for a, b in zip(bounds, bounds[1:]))
 
 
 def _with_repeated_anchors(rows: DataFrame, chars: int) -> DataFrame:
@@ -77,29 +99,42 @@ def _with_repeated_anchors(rows: DataFrame, chars: int) -> DataFrame:
     return rows.join(found, F.col("id") == F.col("found_id")).drop("found_id")
 
 
-def _shared_runs(content: bytes, prints: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first, last, hashes = anchors(content)
-    shared = np.isin(short(hashes), np.frombuffer(b"".join(prints), "<u4"))
-    return first[shared], last[shared], hashes[shared]
+def _shared_runs(contents: list[bytes], prints: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    """Those runs of ``anchors_of_all`` whose anchors are among the ``prints`` of their text."""
+    owner, first, last, hashes = anchors_of_all(contents)
+    known = [b"".join(p) for p in prints]
+    holder = np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) // 4 for k in known])
+    known = np.sort(holder << np.uint64(32) | np.frombuffer(b"".join(known), "<u4"))
+    wanted = owner.astype(np.uint64) << np.uint64(32) | short(hashes)
+    order = np.argsort(wanted)
+    shared = np.zeros(len(wanted), bool)
+    if len(known):
+        places = np.searchsorted(known, wanted[order])
+        shared[order] = known[np.minimum(places, len(known) - 1)] == wanted[order]
+    return owner[shared], first[shared], last[shared], hashes[shared]
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
 
 
 def _regions(texts: DataFrame, chars: int) -> DataFrame:
     """Stretches of texts whose windows may be repeated: id, doc_key, start, region and its digest."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for name, key, text, prints in zip(*(batch.column(c).to_pylist() for c in ("id", "doc_key", "content", "prints"))):
-                data = text.encode()
-                first, last, _ = _shared_runs(data, prints)
-                gaps = np.flatnonzero(first[1:] > last[:-1] + 1)
-                for a, b in zip(np.concatenate([[0], gaps + 1]) if len(first) else (), [*gaps, len(first) - 1]):
-                    region = data[first[a]:last[b] + LENGTH]
-                    rows.append((name, key, int(first[a]), region, blake2b(region, digest_size=16).hexdigest()))
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["id", "doc_key", "start", "region", "digest"])
+        for batch in _slices(batches):
+            texts = [text.encode() for text in batch.column("content").to_pylist()]
+            owner, first, last, _ = _shared_runs(texts, batch.column("prints").to_pylist())
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (first[1:] > last[:-1] + 1)
+            low, high = first[new], last[np.concatenate([new[1:], new[:1]])] + LENGTH
+            owner = owner[new]
+            regions = [texts[n][a:b] for n, a, b in zip(owner.tolist(), low.tolist(), high.tolist())]
+            digests = [blake2b(region, digest_size=16).hexdigest() for region in regions]
+            name, key = (batch.column(c).take(pa.array(owner)) for c in ("id", "doc_key"))
+            yield pa.RecordBatch.from_arrays(
+                [name, key, pa.array(low), pa.array(regions, pa.binary()), pa.array(digests, pa.string())],
+                ["id", "doc_key", "start", "region", "digest"])
 
     return (_with_repeated_anchors(texts, chars).select("id", "doc_key", "content", "prints")
             .mapInArrow(cut, "id string, doc_key long, start long, region binary, digest string"))
@@ -111,19 +146,18 @@ def _contexts(regions: DataFrame) -> DataFrame:
     chars = rows.agg(F.sum(F.length("content"))).first()[0] or 0
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(name, int(a), region[a:b + LENGTH], int(anchor), holder)
-                    for name, region, holder, prints in zip(*(batch.column(c).to_pylist()
-                                                              for c in ("id", "content", "holder", "prints")))
-                    for a, b, anchor in zip(*(x.tolist() for x in _shared_runs(region, prints)))]
-            kinds = [pa.string(), pa.int64(), pa.binary(), pa.uint64(), pa.int64()]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
-            columns[3] = columns[3].view(pa.int64())
-            yield pa.RecordBatch.from_arrays(columns, ["digest", "at", "context", "anchor", "holder"])
+        for batch in _slices(batches):
+            texts = batch.column("content").to_pylist()
+            owner, first, last, anchor = _shared_runs(texts, batch.column("prints").to_pylist())
+            contexts = [texts[n][a:b] for n, a, b in zip(owner.tolist(), first.tolist(), (last + LENGTH).tolist())]
+            digests = pa.array([bytes.fromhex(name) for name in batch.column("id").to_pylist()], pa.binary())
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [digests.take(rows), pa.array(first), pa.array(contexts, pa.binary()), pa.array(anchor.view(np.int64)),
+                 batch.column("holder").take(rows)], ["digest", "at", "context", "anchor", "holder"])
 
     return (_with_repeated_anchors(rows, chars).select("id", "content", "holder", "prints")
-            .mapInArrow(cut, "digest string, at long, context binary, anchor long, holder long")
-            .withColumn("digest", F.unhex("digest")))
+            .mapInArrow(cut, "digest binary, at long, context binary, anchor long, holder long"))
 
 
 def _sort_suffixes(table: pa.Table) -> pa.Table:

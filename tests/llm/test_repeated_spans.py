@@ -69,3 +69,14 @@ def test_long_texts_are_searched_in_pieces(monkeypatch):
     pieces = repeated_spans.anchors(text)
     spread = lambda runs: np.repeat(runs[2], runs[1] - runs[0] + 1).tolist()
     assert spread(pieces) == spread(whole) and len(spread(whole)) == 4951
+
+
+def test_texts_searched_together_have_the_anchors_of_each_alone():
+    # Made-up texts: some too short for a window, some alike, one without text.
+    rng = np.random.default_rng(8)
+    base = bytes(rng.integers(97, 101, 900).astype(np.uint8))
+    texts = [base[a:a + n] for a, n in ((0, 300), (300, 49), (5, 50), (9, 0), (0, 300), (350, 550), (40, 51))]
+    owner, *together = repeated_spans.anchors_of_all(texts)
+    for n, text in enumerate(texts):
+        for whole, alone in zip(together, repeated_spans.anchors(text)):
+            assert whole[owner == n].tolist() == alone.tolist()
