@@ -38,7 +38,7 @@ SKETCH_BITS = 1024
 class Shingler(dict):
     """64-bit hashes of word sequences; the hashes of frequent words are kept."""
 
-    def __init__(self, words: int, limit: int = 500_000):
+    def __init__(self, words: int, limit: int = 200_000):
         super().__init__()
         self.words, self.limit = words, limit
         seeds = np.frombuffer(b"".join(blake2b(bytes([n]), digest_size=8).digest() for n in range(words)), "<u8")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from llm_rows import rows_of, texts_of
-from panelcast.llm import bit_table, exact_copies, graph, near_copies, repeated_lines
+from panelcast.llm import bit_table, exact_copies, fingerprints, graph, near_copies, repeated_lines
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -145,3 +145,9 @@ def test_sketches_never_overstate_a_difference():
         a, b = shingler.shingles(" ".join(base)), shingler.shingles(" ".join(base[cut:] + ["new"] * cut))
         flipped = near_copies.parity_sketch(a) ^ near_copies.parity_sketch(b)
         assert sum(int(x).bit_count() for x in flipped.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
+def test_fingerprints_are_released_once_they_are_joined():
+    prints = [np.array([n, n + 1], np.uint64) << np.uint64(32) for n in range(3)]
+    sent = fingerprints._chunk(0, ["a", "b", "c"], [None] * 3, prints, 1)
+    assert not prints and len(sent) == 2
