@@ -124,6 +124,16 @@ def test_models_trained_together_equal_models_trained_alone():
             np.testing.assert_allclose(together[k][m], v, rtol=1e-7, atol=1e-12)
 
 
+def test_recurrent_states_keep_the_values_of_a_gate_side_by_side():
+    # Made-up sequences: two models, six samples, five steps of two values.
+    x = np.random.default_rng(9).normal(size=(2, 6, 5, 2))
+    layer = L.Recurrent(3)
+    params, _ = layer.build(np.random.default_rng(1), (1, 5, 2))
+    out, ((_, states, _),) = layer.forward({k: np.stack([v, v]) for k, v in params.items()}, x, None)
+    assert out.shape == (2, 6, 5, 3) and states.shape == (6, 2, 3, 6)
+    np.testing.assert_array_equal(states[1:].transpose(1, 3, 0, 2), out)
+
+
 def test_last_position_of_a_two_way_cell_needs_one_step_back():
     # Made-up sequences.
     rng = np.random.default_rng(7)
