@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from panelcast.llm.tables import ROWS_AT_ONCE
+
 # A task sorts so many fingerprints, or the fingerprints of so many rows, at a time.
 CHUNK_PRINTS, CHUNK_ROWS = 1_000_000, 1 << 16
-# Rows whose contents a task takes out of an Arrow batch at a time.
-ROWS_AT_ONCE = 1000
 # Characters whose fingerprints may meet in one group.
 BUCKET_CHARS = 24_000_000
 

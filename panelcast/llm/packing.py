@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.encoding import WordEncoder, tokenizer_path
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import read_table, slices, stored
 
 TOKEN_SCHEMA = "doc_id long, part int, queue string, queue_start long, n_tokens long, ids binary"
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -33,7 +33,7 @@ def _encoded(docs: DataFrame, source_col: str, tokenizer_file: str, end_id: int)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, sent = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in slices(batches):
             queues = batch.column("queue").to_pylist()
             rows = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
             starts = []
@@ -97,6 +97,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, source_col: str = "sour
     in_turn = Window.partitionBy("queue_no").orderBy("part", "queue")
     parts = parts.select(F.col("part").alias("in_part"), F.col("queue").alias("in_queue"), "queue_no",
                          (F.sum("part_tokens").over(in_turn) - F.col("part_tokens")).alias("part_start"))
+    if shared < max_queues - 1:
+        # Few sources, so few rows: the ids need not be shuffled to meet them.
+        parts = F.broadcast(parts)
     totals = np.zeros(shared + 1, np.int64)
     for row in sizes.groupBy(number.alias("n")).agg(F.sum("tokens").alias("tokens")).collect():
         totals[row["n"]] = row["tokens"]
@@ -105,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, source_col: str = "sour
     tail_at = quanta.sum() * quantum + np.cumsum(tails) - tails
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             queue, at, n = (batch.column(c).to_numpy() for c in ("queue_no", "at", "n_tokens"))
             first = at // quantum
             count = -(-(at + n) // quantum) - first

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.fingerprints import ROWS_AT_ONCE, repeated_fingerprints, short
+from panelcast.llm.fingerprints import repeated_fingerprints, short
 from panelcast.llm.suffix_names import LENGTH, PADDING, least_among_equals
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import read_table, slices, stored
 
 GRAM = 28
 GRAMS = LENGTH - GRAM + 1
@@ -114,15 +114,11 @@ def _shared_runs(contents: list[bytes], prints: list[list[bytes]]) -> tuple[np.n
     return owner[shared], first[shared], last[shared], hashes[shared]
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
-
-
 def _regions(texts: DataFrame, chars: int) -> DataFrame:
     """Stretches of texts whose windows may be repeated: id, doc_key, start, region and its digest."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             texts = [text.encode() for text in batch.column("content").to_pylist()]
             owner, first, last, _ = _shared_runs(texts, batch.column("prints").to_pylist())
             new = np.ones(len(owner), bool)
@@ -146,7 +142,7 @@ def _contexts(regions: DataFrame) -> DataFrame:
     chars = rows.agg(F.sum(F.length("content"))).first()[0] or 0
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             texts = batch.column("content").to_pylist()
             owner, first, last, anchor = _shared_runs(texts, batch.column("prints").to_pylist())
             contexts = [texts[n][a:b] for n, a, b in zip(owner.tolist(), first.tolist(), (last + LENGTH).tolist())]

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from llm_rows import texts_of
 from panelcast.llm import packing, token_files
 from panelcast.llm.encoding import WordEncoder, tokenizer_path
+from panelcast.llm.tables import slices
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +73,23 @@ def test_pieces_rebuild_every_document_and_fill_every_sequence(documents, encode
         assert ends[-1] == 512 or number == len(by_sequence) - 1
 
 
+def test_ids_are_packed_where_they_were_written(spark, odd_documents):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = packing.pack_documents(odd_documents, tokenizer_path())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_slices_hold_all_rows_in_order():
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2500))], ["n"])
+    parts = list(slices([rows, rows]))
+    assert max(map(len, parts)) <= 1000
+    assert [n for part in parts for n in part.column("n").to_pylist()] == 2 * list(range(2500))
+
+
 def test_every_sequence_has_the_mixture_of_the_whole(stored_documents):
     pieces = packing.pack_documents(stored_documents, tokenizer_path(), length=2048, quantum=64, max_queues=8)
     sources = stored_documents.select("doc_id", "source")
