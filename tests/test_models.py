@@ -186,3 +186,31 @@ def test_stored_weights_reload_and_predict_the_same(spark, tmp_path):
     np.testing.assert_allclose([r["pred"][0] for r in scored], want, rtol=1e-12)
     with pytest.raises(ValueError):
         load_weights(spark, path, {**net.shapes, "extra": (1,)})
+
+
+@pytest.mark.parametrize("name", sorted(NETS))
+def test_single_precision_stays_single_and_gives_the_same_gradients(name):
+    build, shape, loss = NETS[name]
+    net = Network(build(), shape)
+    params, rng = net.init(1), np.random.default_rng(2)
+    x, y = rng.normal(size=(5,) + shape), np.ones((5,) + (net.output_shape if loss == "mse" else (1,)))
+    found = []
+    for dtype in (np.float64, np.float32):
+        own = {k: v.astype(dtype) for k, v in params.items()}
+        out, caches, _ = net.forward(own, x.astype(dtype), train=True)
+        grads = net.backward(own, caches, loss_and_grad(loss, out, y.astype(dtype))[1])
+        assert {out.dtype, *(g.dtype for g in grads.values())} == {np.dtype(dtype)}
+        found.append(grads)
+    for k, v in found[0].items():
+        np.testing.assert_allclose(found[1][k], v, rtol=1e-3, atol=1e-4)
+
+
+@pytest.mark.parametrize("batch, shards", [(None, 3), (16, 2)])
+def test_fit_in_single_precision_follows_the_one_in_double(spark, batch, shards):
+    # Made-up regression rows.
+    x = np.random.default_rng(3).normal(size=(96, 3))
+    df = spark.createDataFrame([(v.tolist(), float(v[0] - v[1])) for v in x], "x array<double>, y double")
+    net = Network([L.Dense(4, "tanh"), L.Dense(1)], (3,))
+    logs = [fit_distributed(df, FitSpec(net, "mse", Optimizer("adam", 0.02), epochs=6, batch_size=batch, sync_every=2, dtype=dtype),
+                            shards=shards).log for dtype in (np.float64, np.float32)]
+    np.testing.assert_allclose(logs[1], logs[0], rtol=1e-4)
