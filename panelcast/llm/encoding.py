@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,3 +61,9 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def kept_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, so that a task finds the words that earlier tasks encoded."""
+    return WordEncoder(path)

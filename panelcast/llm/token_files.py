@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.encoding import WordEncoder, tokenizer_path
+from panelcast.llm.encoding import kept_encoder, tokenizer_path
 from panelcast.llm.tables import id_and_text, read_table
 from panelcast.session import run_dir
 
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, before = kept_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
             sizes = np.array([len(r) // 4 for r in rows], np.int64)
@@ -74,7 +74,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
         F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")).alias("file_start"))
     if doc_ids is not None:
         files = files.filter(F.col("doc_id").isin(*doc_ids))
-    return (files.join(starts, F.col("part") == F.col("file_part"))
+    return (files.join(F.broadcast(starts), F.col("part") == F.col("file_part"))
             .select("doc_id", (F.col("file_start") + F.col("part_start")).alias("start"), "n_tokens", "ids"))
 
 
